@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marquee.functions import tagtext as _tagtext
 from marquee.vocab import FLAG_COLUMNS, GENRES, RATING_GRID
 
 SECONDS_PER_DAY = 86400
@@ -80,17 +77,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(micros, SECONDS_PER_DAY * 1_000_000).cast("int"))
 
 
-def normalize_text(text: str) -> str:
-    """Canonical form of a tag: NFC, Unicode lower case, trimmed, inner white space as one space."""
-    folded = unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).lower())
-    return " ".join(folded.split())
-
-
-@F.pandas_udf(T.StringType())
-def _normalize_tag_udf(tags: pd.Series) -> pd.Series:
-    return tags.map(normalize_text, na_action="ignore")
-
-
 def normalize_tag(tag: Column | str = "tag") -> Column:
-    """Arrow-batched normalization of free-text tags (Spark SQL has no Unicode NFC function)."""
-    return _normalize_tag_udf(_col(tag))
+    """Canonical form of a free-text tag (see `marquee.functions.tagtext`)."""
+    return _tagtext.normalize_tag(_col(tag))
