@@ -6,15 +6,15 @@ module is pickled by value, so executors need no installed copy of the package.
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.executor import ship_by_value
+
 
 def normalize_text(text: str) -> str:
     """NFC, Unicode lower case, trimmed, each inner run of white space as one space."""
@@ -33,4 +33,4 @@ def normalize_tag(tag: Column) -> Column:
     return _normalize_udf(tag)
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_by_value(__name__)

@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from marquee.executor import ship_by_value
+
 DEFAULT_BATCH_SIZE = 500
 DEFAULT_ATTEMPTS = 5
 
@@ -106,3 +108,6 @@ def publish(records: DataFrame, client_factory: Callable[[], object], batch_size
             client.close()
 
     records.select("key", "value").foreachPartition(send_partition)
+
+
+ship_by_value(__name__)
