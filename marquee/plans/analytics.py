@@ -126,6 +126,10 @@ def rating_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rating_quarantine(_r(spark, data_dir), _m(spark, data_dir))
 
 
+def quarantine_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_reason_counts(quality.rating_quarantine(_r(spark, data_dir), _m(spark, data_dir)))
+
+
 def dedup_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedup_ratings(_r(spark, data_dir))
 
