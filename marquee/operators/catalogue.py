@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import genre_flags, genre_tokens, release_year
-from marquee.vocab import FLAG_COLUMNS, GENRES
+from marquee.vocab import GENRES
 
 
 def release_years(movies: DataFrame) -> DataFrame:
@@ -76,25 +74,25 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def genre_cooccurrence(movies: DataFrame) -> DataFrame:
     """Movies per unordered pair of vocabulary labels held together.
 
-    Each movie's label set is a row of 19 flags (the union over its catalogue rows). All
-    171 pair counts are then sums of flag products in a single global aggregate, so no
-    pairs are materialized per movie.
+    Each movie's label set (the union over its catalogue rows) is a 19-bit mask. Movies are
+    counted per distinct mask, and only that small table of label combinations is expanded
+    into the pairs each combination holds, weighted by its movie count.
     """
-    per_movie = (
-        movies.select("movieId", genre_tokens("genres").alias("_t"))
-        .select("movieId", *genre_flags("_t"))
-        .groupBy("movieId").agg(*[F.max(c).alias(c) for c in FLAG_COLUMNS])
+    flags = genre_flags(genre_tokens("genres"))
+    mask = sum((flag * F.lit(1 << i)) for i, flag in enumerate(flags))
+    per_movie = movies.groupBy("movieId").agg(F.bit_or(mask).alias("mask"))
+    combos = per_movie.groupBy("mask").agg(F.count(F.lit(1)).alias("movies"))
+    held = F.filter(F.sequence(F.lit(0), F.lit(len(GENRES) - 1)),
+                    lambda i: F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("bigint")) > 0)
+    pairs = F.flatten(F.transform(held, lambda i: F.transform(
+        F.filter(held, lambda j: j > i), lambda j: F.struct(i.alias("a"), j.alias("b")))))
+    labels = F.array(*[F.lit(g) for g in GENRES])
+    return (
+        combos.select("movies", F.explode(pairs).alias("pair"))
+        .groupBy("pair.a", "pair.b").agg(F.sum("movies").alias("n_movies"))
+        .select(F.element_at(labels, F.col("a") + 1).alias("genre_a"),
+                F.element_at(labels, F.col("b") + 1).alias("genre_b"), "n_movies")
     )
-    pairs = list(combinations(range(len(GENRES)), 2))
-    sums = per_movie.agg(*[
-        F.sum(F.col(FLAG_COLUMNS[i]) * F.col(FLAG_COLUMNS[j])).alias(f"p{i}_{j}") for i, j in pairs
-    ])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(GENRES[i]).alias("genre_a"), F.lit(GENRES[j]).alias("genre_b"),
-                 F.col(f"p{i}_{j}").cast("bigint").alias("n_movies"))
-        for i, j in pairs
-    ])).alias("pair")
-    return sums.select(rows).select("pair.*").where(F.col("n_movies") > 0)
 
 
 RELEASE_YEAR_SQL = """
