@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,19 @@ class FeatureStore:
         return MaterializeResult(online, user_path, movie_path, duplicates, samples)
 
 
+def materialize_from_csv(spark: SparkSession, ratings_csv: str, movies_csv: str, store_root: str,
+                         seed: DataFrame | None = None) -> MaterializeResult:
+    """The end-to-end job from CSV files: the CSV is staged to Parquet once, then both
+    feature builds read the staged copy."""
+    from marquee.sources.csv_files import read_movies_csv, read_ratings_csv
+
+    staged = f"{store_root.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    read_ratings_csv(spark, ratings_csv).write.parquet(f"{staged}/ratings")
+    read_movies_csv(spark, movies_csv).write.parquet(f"{staged}/movies")
+    store = FeatureStore(spark, store_root)
+    return store.materialize(spark.read.parquet(f"{staged}/ratings"), spark.read.parquet(f"{staged}/movies"), seed)
+
+
 def materialize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the end-to-end job into a fresh store seeded with the stored online snapshot."""
     store = FeatureStore(spark, fresh_dir(spark, "feature-store"))
