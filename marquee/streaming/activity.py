@@ -32,8 +32,8 @@ def _start(pairs: DataFrame, pair_log: ChangeLog, checkpoint: str, trigger: dict
 def start_daily_activity(ratings_stream: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain per-day rows, raters and mean rating; late rows revise their own day."""
     spark = ratings_stream.sparkSession
-    pair_log = ChangeLog(spark, f"{work_dir}/day_user_state")
-    daily_log = ChangeLog(spark, f"{work_dir}/daily")
+    pair_log = ChangeLog(spark, f"{work_dir}/day_user_state", ["day", "userId"])
+    daily_log = ChangeLog(spark, f"{work_dir}/daily", ["day"])
     pairs = (
         ratings_stream.where(F.col("timestamp").isNotNull())
         .select(epoch_day("timestamp").alias("day"), "userId", usable_rating("rating").alias("rating"))
@@ -60,8 +60,8 @@ def current_daily_activity(spark: SparkSession, work_dir: str) -> DataFrame:
 def start_tag_counts(tags_stream: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain rows and distinct users per movie and normalized tag."""
     spark = tags_stream.sparkSession
-    pair_log = ChangeLog(spark, f"{work_dir}/tag_user_state")
-    counts_log = ChangeLog(spark, f"{work_dir}/tag_counts")
+    pair_log = ChangeLog(spark, f"{work_dir}/tag_user_state", ["movieId", "tag_norm", "userId"])
+    counts_log = ChangeLog(spark, f"{work_dir}/tag_counts", ["movieId", "tag_norm"])
     pairs = (
         tags_stream.select("movieId", "userId", normalize_tag("tag").alias("tag_norm"))
         .where(F.col("tag_norm").isNotNull() & (F.col("tag_norm") != ""))

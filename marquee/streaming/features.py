@@ -64,7 +64,7 @@ def start_user_features(ratings_stream: DataFrame, work_dir: str, trigger: dict
                         on_batch=None) -> StreamingQuery:
     """Start maintaining user state below `work_dir` (state, progress and changelog)."""
     spark = ratings_stream.sparkSession
-    log = ChangeLog(spark, f"{work_dir}/user_state")
+    log = ChangeLog(spark, f"{work_dir}/user_state", ["userId"])
     return _start(user_state_updates(ratings_stream), log, f"{work_dir}/checkpoint/users",
                   trigger or {"availableNow": True}, on_batch)
 
@@ -87,7 +87,7 @@ def current_user_features(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def start_movie_features(ratings_stream: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     spark = ratings_stream.sparkSession
-    log = ChangeLog(spark, f"{work_dir}/movie_state")
+    log = ChangeLog(spark, f"{work_dir}/movie_state", ["movieId"])
     return _start(movie_state_updates(ratings_stream), log, f"{work_dir}/checkpoint/movies",
                   trigger or {"availableNow": True})
 

@@ -24,7 +24,7 @@ def start_online_user_upsert(ratings_stream: DataFrame, work_dir: str, seed: Dat
     batch compares against the same earlier value.
     """
     spark = ratings_stream.sparkSession
-    state_log = ChangeLog(spark, f"{work_dir}/user_state")
+    state_log = ChangeLog(spark, f"{work_dir}/user_state", ["userId"])
     progress = ChangeLog(spark, f"{work_dir}/latest_timestamp")
     store = VersionedTable(spark, f"{work_dir}/online")
 

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from marquee.operators import analytics, features, tags
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming import activity, ingest, online
+from marquee.streaming import activity, changelog, ingest, online
 from marquee.streaming import features as stream_features
 from marquee.store import kv
 
 RATINGS = SCHEMAS["ratings"]
 
 
+@pytest.fixture(autouse=True)
+def compaction(monkeypatch):
+    """Compact changelogs every other batch, so reads cross snapshots and later batches."""
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+
+
 def _ratings(seed=5, n=400):
     rng = random.Random(seed)
     rows = []
