@@ -27,8 +27,8 @@ class DirectoryKVClient:
     """A key-value sink writing each batch as a JSON-lines file into a shared folder.
 
     A batch's file is named by the hash of its content and is moved into place only when
-    complete, so a repeated batch replaces itself instead of adding a copy. It stands in
-    for a networked store in tests and offline exports.
+    complete; a repeated batch finds its file already there and writes nothing. It stands
+    in for a networked store in tests and offline exports.
     """
 
     def __init__(self, root: str):
@@ -37,11 +37,18 @@ class DirectoryKVClient:
 
     def set_many(self, pairs: list[tuple[str, str]]) -> None:
         body = "".join(json.dumps({"key": k, "value": v}) + "\n" for k, v in pairs)
-        name = hashlib.sha1(body.encode("utf-8")).hexdigest() + ".json"
+        target = os.path.join(self.root, hashlib.sha1(body.encode("utf-8")).hexdigest() + ".json")
+        if os.path.exists(target):
+            return
         fd, tmp = tempfile.mkstemp(dir=self.root, prefix=".part-")
         with os.fdopen(fd, "w", encoding="utf-8") as handle:
             handle.write(body)
-        os.replace(tmp, os.path.join(self.root, name))
+        try:
+            os.link(tmp, target)
+        except FileExistsError:
+            pass
+        finally:
+            os.unlink(tmp)
 
     def close(self) -> None:
         pass

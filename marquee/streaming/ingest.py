@@ -4,7 +4,7 @@ The stream reads newly landed files of delivery lines `(file, line_no, line)`; a
 delivery's lines land together in one file, so every micro-batch holds whole deliveries
 with their headers. Spark's file source commits each file once; each micro-batch parses
 its deliveries exactly as the batch ingestion does and writes valid rows and quarantined
-lines to its own batch partition, which a replay overwrites.
+lines to its own batch partition; a replay writes a newer attempt that readers prefer.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.sources.landing import parse_rating_lines
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.changelog import BATCH_COLUMN
+from marquee.streaming.changelog import BATCH_COLUMN, newest_attempts, write_attempt
 
 INGESTED_COLUMNS = ("file", "line_no", "userId", "movieId", "rating", "timestamp")
 
@@ -31,8 +31,8 @@ def start_rating_ingest(lines_stream: DataFrame, work_dir: str, trigger: dict |
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_rating_lines(batch)
-        (parsed.withColumn("status", F.when(F.col("valid"), "valid").otherwise("quarantine"))
-         .write.mode("overwrite").partitionBy("status").parquet(f"{root}/{BATCH_COLUMN}={batch_id}"))
+        write_attempt(parsed.withColumn("status", F.when(F.col("valid"), "valid").otherwise("quarantine")),
+                      f"{root}/{BATCH_COLUMN}={batch_id}", partition_by="status")
 
     return (
         lines_stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint/ingest")
@@ -42,9 +42,11 @@ def start_rating_ingest(lines_stream: DataFrame, work_dir: str, trigger: dict |
 
 def ingested_ratings(spark: SparkSession, work_dir: str) -> DataFrame:
     """The ratings table the stream has built: every valid landed line once."""
-    return spark.read.parquet(f"{work_dir}/ingested").where(F.col("status") == "valid").select(*INGESTED_COLUMNS)
+    return newest_attempts(spark.read.parquet(f"{work_dir}/ingested")).where(
+        F.col("status") == "valid").select(*INGESTED_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/ingested").where(F.col("status") == "quarantine").select(
+    return newest_attempts(spark.read.parquet(f"{work_dir}/ingested")).where(
+        F.col("status") == "quarantine").select(
         "file", "line_no", "line", "reason")

@@ -122,3 +122,16 @@ def test_ingest_stream_is_exactly_once(spark, tmp_path):
     assert got == [("landing/ratings/d1.csv", 2, 1, 2, 3.0, 100), ("landing/ratings/d2.csv", 2, 8, 7, None, 200)]
     reasons = {(r.file, r.line_no): r.reason for r in ingest.quarantined_lines(spark, work).collect()}
     assert reasons == {("landing/ratings/d1.csv", 3): "bad_userId", ("landing/ratings/d3.csv", 2): "bad_header"}
+
+
+def test_changelog_replay_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    log = changelog.ChangeLog(spark, str(tmp_path / "log"), ["k"])
+    schema = "k string, v bigint"
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write(spark.createDataFrame([("a", 9), ("c", 9)], schema), 1)  # replay of batch 1 after a stop
+    log.write(spark.createDataFrame([("b", 3)], schema), 2)            # compacts batches 0..2
+    log.write(spark.createDataFrame([("d", 4)], schema), 3)
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", 9), ("b", 3), ("c", 9), ("d", 4)]
+    assert log.snapshots.exists()
