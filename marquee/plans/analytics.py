@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import analytics, approx, catalogue, profile, quality
+from marquee.session import fresh_dir
 from marquee.operators import tags as tag_ops
 from marquee.sources import tables
 
@@ -123,7 +124,10 @@ def daily_rating_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Data quality.
 def rating_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rating_quarantine(_r(spark, data_dir), _m(spark, data_dir))
+    """Write clean rows and rejected rows (with reason) as two tables; return every row."""
+    root = fresh_dir(spark, "rating-quarantine")
+    quality.write_quarantine(quality.rating_quarantine(_r(spark, data_dir), _m(spark, data_dir)), root)
+    return spark.read.parquet(root).select(*quality.RATING_COLUMNS, "reason")
 
 
 def quarantine_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,15 @@ TAG_OUTPUT = ("file", "line_no", "userId", "movieId", "tag", "timestamp", "valid
 
 
 def _ingest(spark: SparkSession, data_dir: str, parse, columns, name: str) -> DataFrame:
+    """Parse, then write valid rows and quarantined lines (with reason) in one pass; the
+    valid rows are also appended to the entity's table. Returns every parsed line."""
     parsed = parse(tables.csv_lines(spark, data_dir))
     root = fresh_dir(spark, f"ingest-{name}")
-    landing.write_ingested(parsed, root)
-    written = spark.read.parquet(root)
+    valid_path, _ = landing.write_ingested(parsed, f"{root}/lines")
+    written = spark.read.parquet(f"{root}/lines")
+    fields = [c for c in columns if c not in ("file", "line_no", "valid")]
+    landing.append_valid_rows(spark.read.parquet(valid_path).withColumn("valid", F.lit(True)),
+                              f"{root}/{name}", tuple(fields))
     return written.select(*[F.col(c) for c in columns])
 
 

@@ -124,3 +124,8 @@ def write_ingested(parsed: DataFrame, path: str) -> tuple[str, str]:
     (parsed.withColumn("status", F.when(F.col("valid"), "valid").otherwise("quarantine"))
      .write.mode("append").partitionBy("status").parquet(path))
     return f"{path}/status=valid", f"{path}/status=quarantine"
+
+
+def append_valid_rows(parsed: DataFrame, table_path: str, fields: tuple[str, ...]) -> None:
+    """Append the valid rows' data columns to an existing (or new) Parquet table."""
+    parsed.where(F.col("valid")).select(*fields).write.mode("append").parquet(table_path)

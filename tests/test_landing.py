@@ -66,3 +66,19 @@ def test_movie_and_tag_lines_keep_text(spark):
     tags = {r.line_no: r for r in landing.parse_tag_lines(_lines(spark, rows)).collect()}
     assert (tags[2].tag, tags[2].movieId, tags[2].valid) == ("  naïve hero, twist ", 7, True)
     assert tags[3].tag is None and tags[3].valid
+
+
+def test_ingest_job_writes_table_and_quarantine(spark, odd):
+    import glob
+    import os
+
+    from marquee.plans import ingest
+    from marquee.session import shared_root
+
+    out = ingest.ingest_rating_csv_job(spark, odd)
+    valid = out.where("valid").count()
+    root = max(glob.glob(f"{shared_root(spark).removeprefix('file:')}/ingest-ratings-*"), key=os.path.getmtime)
+    assert spark.read.parquet(f"{root}/ratings").count() == valid
+    quarantine = spark.read.parquet(f"{root}/lines/status=quarantine")
+    assert quarantine.count() == out.where("not valid").count()
+    assert quarantine.where("reason is null or line is null").count() == 0
