@@ -101,8 +101,6 @@ def kv_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = kv.encode_records(user_features(ratings), "user", "userId").unionByName(
         kv.encode_records(mf.join(single, "movieId", "left_semi"), "movie", "movieId"))
     sink = fresh_dir(spark, "kv-publish")
-    if sink.startswith("file:"):
-        sink = sink[len("file:"):]
     publish(records, directory_client_factory(sink))
     return spark.read.schema("key string, value string").json(sink)
 

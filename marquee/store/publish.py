@@ -32,6 +32,11 @@ class DirectoryKVClient:
     """
 
     def __init__(self, root: str):
+        if "://" in root or root.startswith("file:"):
+            scheme = root.split(":", 1)[0]
+            if scheme != "file":
+                raise ValueError(f"DirectoryKVClient needs a shared POSIX folder, not a {scheme} URI")
+            root = root[len("file:"):]
         self.root = root
         os.makedirs(root, exist_ok=True)
 
