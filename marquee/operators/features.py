@@ -24,33 +24,54 @@ MOVIE_FEATURE_COLUMNS = (
 )
 
 
-def user_features(ratings: DataFrame) -> DataFrame:
-    """One row per non-null userId: rating mean, sample std (0 below two), count, recency, span.
-
-    NaN and NULL ratings are skipped by the rating statistics but their rows still count for
-    the time features. Recency is measured from the greatest timestamp of the whole log,
-    including rows whose user is NULL, in whole days rounded down.
-    """
-    latest = ratings.agg(F.max("timestamp")).scalar()
-    grouped = (
+def user_rating_stats(ratings: DataFrame) -> DataFrame:
+    """Per non-null userId: mean, raw sample std (NULL below two), count of usable ratings,
+    and the latest and earliest timestamp of all the user's rows."""
+    return (
         ratings.where(F.col("userId").isNotNull())
         .select("userId", usable_rating("rating").alias("rating"), "timestamp")
         .groupBy("userId")
         .agg(
             F.avg("rating").alias("avg_rating_given"),
-            F.stddev_samp("rating").alias("_std"),
+            F.stddev_samp("rating").alias("rating_std"),
             F.count("rating").alias("total_ratings"),
-            F.max("timestamp").alias("_last"),
-            F.min("timestamp").alias("_first"),
+            F.max("timestamp").alias("last_rating_timestamp"),
+            F.min("timestamp").alias("first_rating_timestamp"),
         )
     )
-    return grouped.select(
+
+
+def latest_timestamp(ratings: DataFrame) -> DataFrame:
+    """The greatest timestamp of the whole log as a one-row table."""
+    return ratings.agg(F.max("timestamp").alias("latest_timestamp"))
+
+
+def recency_and_span(ratings: DataFrame) -> DataFrame:
+    """Per user: whole days since the user's last rating (against the log's latest
+    timestamp) and between the user's first and last rating."""
+    return user_features(ratings).select("userId", "days_since_last_rating", "activity_span_days")
+
+
+def movie_stats_with_metadata(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per-movie rating statistics with every catalogue column of each listing."""
+    return movie_rating_stats(ratings).join(movies, "movieId", "left")
+
+
+def user_features(ratings: DataFrame) -> DataFrame:
+    """One row per non-null userId: rating mean, sample std (0 below two), count, recency, span.
+
+    NaN and NULL ratings are skipped by the rating statistics but their rows still count for
+    the time features. Recency is measured from the greatest timestamp of the whole log,
+    including rows whose user is NULL, in whole days rounded down.
+    """
+    latest = ratings.agg(F.max("timestamp")).scalar()
+    return user_rating_stats(ratings).select(
         "userId",
         "avg_rating_given",
-        F.coalesce("_std", F.lit(0.0)).alias("rating_std"),
+        F.coalesce("rating_std", F.lit(0.0)).alias("rating_std"),
         "total_ratings",
-        whole_days(latest, F.col("_last")).alias("days_since_last_rating"),
-        whole_days("_last", "_first").alias("activity_span_days"),
+        whole_days(latest, F.col("last_rating_timestamp")).alias("days_since_last_rating"),
+        whole_days("last_rating_timestamp", "first_rating_timestamp").alias("activity_span_days"),
     )
 
 
@@ -170,3 +191,22 @@ FROM ratings r LEFT JOIN movies m ON r.movieId = m.movieId
 USER_424242_ROWS_SQL = "SELECT userId, movieId, rating, timestamp FROM ratings WHERE userId = 424242"
 
 USER_FEATURES_PREVIEW_SQL = f"SELECT * FROM ({USER_FEATURES_SQL}) ORDER BY userId LIMIT 20"
+
+USER_RATING_STATS_SQL = """
+SELECT userId, avg(r) AS avg_rating_given, stddev_samp(r) AS rating_std, count(r) AS total_ratings,
+       max(timestamp) AS last_rating_timestamp, min(timestamp) AS first_rating_timestamp
+FROM (SELECT userId, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS r, timestamp FROM ratings)
+WHERE userId IS NOT NULL GROUP BY userId
+"""
+MOVIE_RATING_STATS_SQL = """
+SELECT movieId, avg(r) AS avg_rating_received, coalesce(stddev_samp(r), 0.0) AS rating_std, count(r) AS total_ratings
+FROM (SELECT movieId, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS r FROM ratings)
+WHERE movieId IS NOT NULL GROUP BY movieId
+"""
+LATEST_TIMESTAMP_SQL = "SELECT max(timestamp) AS latest_timestamp FROM ratings"
+RECENCY_AND_SPAN_SQL = f"""
+SELECT userId, days_since_last_rating, activity_span_days FROM ({USER_FEATURES_SQL})
+"""
+MOVIE_STATS_WITH_METADATA_SQL = f"""
+SELECT s.*, m.title, m.genres FROM ({MOVIE_RATING_STATS_SQL}) s LEFT JOIN movies m ON s.movieId = m.movieId
+"""

@@ -95,14 +95,20 @@ def materialize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish user and movie records through the bounded-batch writer; return what the sink holds."""
+    records = kv_encode_job(spark, data_dir)
+    sink = fresh_dir(spark, "kv-publish")
+    publish(records, directory_client_factory(sink))
+    return spark.read.schema("key string, value string").json(sink)
+
+
+def kv_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and movie feature rows as online records (key, JSON value); a movie id with
+    several feature rows gets no record."""
     ratings, movies = tables.ratings(spark, data_dir), tables.movies(spark, data_dir)
     mf = movie_features(ratings, movies)
     single = mf.groupBy("movieId").count().where(F.col("count") == 1).select("movieId")
-    records = kv.encode_records(user_features(ratings), "user", "userId").unionByName(
+    return kv.encode_records(user_features(ratings), "user", "userId").unionByName(
         kv.encode_records(mf.join(single, "movieId", "left_semi"), "movie", "movieId"))
-    sink = fresh_dir(spark, "kv-publish")
-    publish(records, directory_client_factory(sink))
-    return spark.read.schema("key string, value string").json(sink)
 
 
 def lookup_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

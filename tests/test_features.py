@@ -18,6 +18,11 @@ def test_movie_features_match_sql(spark, sf01):
 
 
 @pytest.mark.parametrize("job,sql", [
+    (jobs.user_rating_stats_job, features.USER_RATING_STATS_SQL),
+    (jobs.movie_rating_stats_job, features.MOVIE_RATING_STATS_SQL),
+    (jobs.latest_timestamp_job, features.LATEST_TIMESTAMP_SQL),
+    (jobs.recency_and_span_job, features.RECENCY_AND_SPAN_SQL),
+    (jobs.movie_stats_with_metadata_job, features.MOVIE_STATS_WITH_METADATA_SQL),
     (jobs.ratings_with_genres_job, features.RATINGS_WITH_GENRES_SQL),
     (jobs.filter_by_key_job, features.USER_424242_ROWS_SQL),
     (jobs.preview_job, features.USER_FEATURES_PREVIEW_SQL),
