@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.columns import whole_days
 from marquee.store.kv import EMPTY_RECORD, encode_records, request_keys, upsert
-from marquee.store.versioned import VersionedTable
 from marquee.streaming.changelog import BATCH_COLUMN, ChangeLog
 from marquee.streaming.features import start_user_features
 
@@ -17,16 +16,18 @@ def start_online_user_upsert(ratings_stream: DataFrame, work_dir: str, seed: Dat
                              trigger: dict | None = None) -> StreamingQuery:
     """Upsert user records into the online store after every micro-batch.
 
-    A batch rewrites the records of the users it touched and of every user whose
-    recency changed because the log's latest timestamp moved. Keys are never deleted;
-    the store's other records (movies, stale and foreign keys) stay as they are. The
-    latest timestamp after each batch is kept in a progress changelog, so a replayed
-    batch compares against the same earlier value.
+    A batch writes new records for the users it touched and for every user whose
+    recency changed because the log's latest timestamp moved, into a keyed changelog; the
+    store is the earlier snapshot (`seed`) overlaid with the latest record per key, so a
+    batch costs what it changes, not the size of the store. Keys are never deleted; the
+    other records (movies, stale and foreign keys) stay as they are. The latest timestamp
+    after each batch is kept in a progress changelog, so a replayed batch compares
+    against the same earlier value.
     """
     spark = ratings_stream.sparkSession
     state_log = ChangeLog(spark, f"{work_dir}/user_state", ["userId"])
     progress = ChangeLog(spark, f"{work_dir}/latest_timestamp")
-    store = VersionedTable(spark, f"{work_dir}/online")
+    records_log = ChangeLog(spark, f"{work_dir}/online_records", ["key"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         state = state_log.latest(["userId"])
@@ -43,16 +44,18 @@ def start_online_user_upsert(ratings_stream: DataFrame, work_dir: str, seed: Dat
         features = rows.select(
             "userId", "avg_rating_given", F.coalesce("_std", F.lit(0.0)).alias("rating_std"), "total_ratings",
             days.alias("days_since_last_rating"), whole_days("last_ts", "first_ts").alias("activity_span_days"))
-        base = store.read() if store.exists() else seed.select("key", "value")
-        store.replace(upsert(base, encode_records(features, "user", "userId")))
+        records_log.write(encode_records(features, "user", "userId"), batch_id)
         progress.write(state.agg(F.max("last_ts").alias("latest")), batch_id)
 
     return start_user_features(ratings_stream, work_dir, trigger, on_batch)
 
 
 def current_online_store(spark: SparkSession, work_dir: str, seed: DataFrame) -> DataFrame:
-    store = VersionedTable(spark, f"{work_dir}/online")
-    return store.read() if store.exists() else seed.select("key", "value")
+    """The store: `seed` overlaid with the latest streamed record of every key."""
+    records_log = ChangeLog(spark, f"{work_dir}/online_records", ["key"])
+    if not records_log.exists():
+        return seed.select("key", "value")
+    return upsert(seed, records_log.latest(["key"]))
 
 
 def start_lookup_answers(requests_stream: DataFrame, store: DataFrame, work_dir: str,
