@@ -31,11 +31,11 @@ def _ratings(seed=5, n=400):
     return rows
 
 
-def _run(spark, rows, schema, folder, start, rounds=3):
-    """Land rows in `rounds` arrival folders; start, drain and stop the stream after each."""
+def _run(spark, rows, schema, folder, start, waves=3):
+    """Land rows in `waves` arrival folders; start, drain and stop the stream after each."""
     df = spark.createDataFrame(rows, schema)
-    for i in range(rounds):
-        part = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(rounds)) == i)
+    for i in range(waves):
+        part = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(waves)) == i)
         part.repartition(2).write.parquet(f"{folder}/landing/{i}")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/landing/*")
         start(stream).awaitTermination()
