@@ -38,6 +38,7 @@ class FeatureStore:
         self.user_table = VersionedTable(spark, f"{self.root}/offline/user_features")
         self.movie_table = VersionedTable(spark, f"{self.root}/offline/movie_features")
         self.online_table = VersionedTable(spark, f"{self.root}/online")
+        self.duplicates_report = VersionedTable(spark, f"{self.root}/reports/duplicate_movie_ids")
 
     def online(self, seed: DataFrame | None = None) -> DataFrame:
         """The current online store, or `seed` (an earlier snapshot) before the first write."""
@@ -53,15 +54,16 @@ class FeatureStore:
 
         Records are encoded from the offline copies just written, so each feature table is
         computed once. A movie id with several feature rows (a duplicated catalogue id) gets
-        no new record and is reported instead. Every write goes to a new version, so the job
+        no new record and is reported instead, in a report table beside the store. Every write goes to a new version, so the job
         never overwrites what it reads and can be rerun after a stop at any point.
         """
         user_path = self.user_table.replace(user_features(ratings))
         movie_path = self.movie_table.replace(movie_features(ratings, movies))
         users = self.spark.read.parquet(user_path)
         movie_rows = self.spark.read.parquet(movie_path)
-        duplicates = movie_rows.groupBy("movieId").agg(F.count(F.lit(1)).alias("feature_rows")) \
-            .where(F.col("feature_rows") > 1)
+        duplicates = self.spark.read.parquet(self.duplicates_report.replace(
+            movie_rows.groupBy("movieId").agg(F.count(F.lit(1)).alias("feature_rows"))
+            .where(F.col("feature_rows") > 1)))
         records = kv.encode_records(users, "user", "userId").unionByName(
             kv.encode_records(movie_rows.join(duplicates.select("movieId"), "movieId", "left_anti"), "movie", "movieId"))
         self.online_table.replace(kv.upsert(self.online(seed), records))
