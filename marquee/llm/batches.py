@@ -27,14 +27,14 @@ def ddl(schema: dict[str, str]) -> str:
 
 
 def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterator[tuple]]],
-             schema: dict[str, str]) -> DataFrame:
+             schema: dict[str, str], size: int = ROWS) -> DataFrame:
     """Map rows to rows. `make()` runs once a task and returns a function that takes the
-    columns of up to `ROWS` rows as lists and yields output tuples."""
+    columns of up to `size` rows as lists and yields output tuples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, out = make(), arrow_schema(schema)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
+            for start in range(0, batch.num_rows, size):
+                part = batch.slice(start, size)
                 rows = list(work(*(column.to_pylist() for column in part.columns)))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
