@@ -216,10 +216,15 @@ def member_sets(docs: DataFrame, signed: DataFrame, blocks: DataFrame, size: int
 
 
 def drop_overlapping(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Documents with one of each group of overlapping ones: the smallest id stays. Of rows
-    that repeat an id, all stay or go together, unless they are the same text, which stays once."""
-    return docs.join(keep(overlap_groups(docs, size, percent).where("doc_id != component_id")
-                          .select("doc_id").distinct(), "overlapping"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """One document of each group of overlapping ones, that with the smallest id, with all
+    columns. Rows that repeat an id and text stay once; rows that share an id stay or go
+    together; rows without an id stay."""
+    groups = keep(overlap_groups(docs, size, percent), "overlap-groups")
+    dropped = keep(groups.where("doc_id != component_id").select("doc_id").distinct(), "overlapping")
+    repeated = keep(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def overlap_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
