@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.session import fresh_dir
 
@@ -14,6 +16,8 @@ TYPES = {
     "string": pa.string(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()),
     "array<int>": pa.list_(pa.int32()),
 }
+# Bits of the filter that goes before large joins: 8 MB, however many keys there are.
+SIEVE_BITS = 1 << 26
 # Rows handed to a function at once, so that Python objects for long texts stay few.
 ROWS = 256
 
@@ -53,3 +57,22 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def sieve(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Drop most rows of `df` whose `column` is not in the one column of `keys`, so that a join
+    that follows does not shuffle them. Keys set bits of a filter of fixed size; rows with a
+    key always pass, and with very many keys others pass too."""
+    bit = F.pmod(F.xxhash64(keys[keys.columns[0]]), F.lit(SIEVE_BITS)) + 1
+    filled = np.zeros(SIEVE_BITS // 8, np.uint8)
+    for row in (keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toLocalIterator()):
+        filled[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(batch.num_columns - 1).to_numpy()
+            passed = (filled[at >> 3] >> (at & 7)) & 1
+            yield batch.filter(pa.array(passed.astype(bool))).select(range(batch.num_columns - 1))
+
+    return df.withColumn("sieve bit", F.pmod(F.xxhash64(column), F.lit(SIEVE_BITS))).mapInArrow(run, df.schema)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import arrow_schema, keep, map_rows, read
+from marquee.llm.batches import arrow_schema, keep, map_rows, read, sieve
 from marquee.llm.components import components
 
 DEPTH = 8
@@ -173,7 +173,7 @@ def overlap_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     entries = distinct.select("grams", F.explode("paths").alias("path"))
     shared = keep(entries.groupBy("path").agg(F.min("grams").alias("least"), F.count("*").alias("n"))
                   .where("n > 1").select("path", "least"), "shared-paths")
-    near = entries.join(shared, "path").where("grams != least").select(
+    near = sieve(entries, "path", shared.select("path")).join(shared, "path").where("grams != least").select(
         F.col("grams").alias("a"), F.col("least").alias("b")).distinct()
     blocks = components(near).select(F.col("node").alias("grams"), F.col("root").alias("block"))
     sizes = blocks.groupBy("block").agg(F.count("*").alias("sets"))
@@ -207,7 +207,7 @@ def member_sets(docs: DataFrame, signed: DataFrame, blocks: DataFrame, size: int
                     yield expected, *place, own.tobytes()
         return work
 
-    texts = docs.select("doc_id", F.col("text").cast("binary")).join(chosen, "doc_id")
+    texts = sieve(docs.select("doc_id", F.col("text").cast("binary")), "doc_id", chosen.select("doc_id")).join(chosen, "doc_id")
     sets = map_rows(texts.select("text", "grams", "block", "parts", "part"), make, {
         "grams": "bigint", "block": "bigint", "parts": "int", "part": "int", "members": "binary"}).dropDuplicates(["grams"])
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
