@@ -72,7 +72,8 @@ def permuted(number: F.Column, count: F.Column, key: F.Column) -> F.Column:
 
 def draw_slots(targets: DataFrame) -> DataFrame:
     """One row per slot of the mix: `shard`, `position` (a random order within the shard),
-    source key and the block that fills it."""
+    source key and the block that fills it. Joins need a merge hint: the optimizer takes the
+    slots for as few as their sources and would broadcast them."""
     parts = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (targets.where("slots > 0")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(SLOTS_PER_CHUNK))))
@@ -120,7 +121,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     its own; repeated rows are separate documents. Reruns give the same mix."""
     sizes = sized(docs, "source", "text")
     targets = keep(source_targets(sized(docs)), "mix-targets")
-    return (pack(sizes.where("size > 0"), text=True).join(draw_slots(targets), ["key", "block"])
+    return (pack(sizes.where("size > 0"), text=True).join(draw_slots(targets).hint("merge"), ["key", "block"])
             .select("shard", "position", "block", "start", "doc_id", "source", "words", "text"))
 
 
@@ -128,10 +129,10 @@ def words_taken(docs: DataFrame) -> DataFrame:
     """What the mix takes of each document: `doc_id`, `size`, `source_size`, `target` (both of
     its source) and `taken`, repeats counted. Edge cases as in `mix_sources`; every row of
     `docs` gives one row."""
-    sizes = sized(docs)
+    sizes = keep(sized(docs), "mix-sizes")
     targets = keep(source_targets(sizes), "mix-targets")
     slots = draw_slots(targets).select("key", "block", F.lit(1).alias("placed"))
-    taken = (pack(sizes).join(slots, ["key", "block"], "left")
+    taken = (pack(sizes).join(slots.hint("merge"), ["key", "block"], "left")
              .groupBy("key", "slice", "row", "doc_id", "size")
              .agg(F.coalesce(F.sum(F.col("words") * F.col("placed")), F.lit(0)).alias("taken")))
     return (taken.join(targets.select("key", "source_size", "target"), "key")
