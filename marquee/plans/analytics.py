@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import analytics, approx, catalogue, profile, quality
 from marquee.session import fresh_dir
@@ -126,8 +127,10 @@ def daily_rating_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean rows and rejected rows (with reason) as two tables; return every row."""
     root = fresh_dir(spark, "rating-quarantine")
-    quality.write_quarantine(quality.rating_quarantine(_r(spark, data_dir), _m(spark, data_dir)), root)
-    return spark.read.parquet(root).select(*quality.RATING_COLUMNS, "reason")
+    rows = quality.rating_quarantine(_r(spark, data_dir), _m(spark, data_dir))
+    quality.write_quarantine(rows, root)
+    # The declared schema also reads the tables of an empty log.
+    return spark.read.schema(rows.withColumn("status", F.lit("")).schema).parquet(root).select(*quality.RATING_COLUMNS, "reason")
 
 
 def quarantine_reason_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,11 @@ def _ingest(spark: SparkSession, data_dir: str, parse, columns, name: str) -> Da
     valid rows are also appended to the entity's table. Returns every parsed line."""
     parsed = parse(tables.csv_lines(spark, data_dir))
     root = fresh_dir(spark, f"ingest-{name}")
-    valid_path, _ = landing.write_ingested(parsed, f"{root}/lines")
-    written = spark.read.parquet(f"{root}/lines")
+    landing.write_ingested(parsed, f"{root}/lines")
+    # The declared schema also reads a table without rows.
+    written = spark.read.schema(parsed.withColumn("status", F.lit("")).schema).parquet(f"{root}/lines")
     fields = [c for c in columns if c not in ("file", "line_no", "valid")]
-    landing.append_valid_rows(spark.read.parquet(valid_path).withColumn("valid", F.lit(True)),
-                              f"{root}/{name}", tuple(fields))
+    landing.append_valid_rows(written.where(F.col("status") == "valid"), f"{root}/{name}", tuple(fields))
     return written.select(*[F.col(c) for c in columns])
 
 

@@ -13,7 +13,7 @@ from marquee.operators.features import movie_features, user_features
 from marquee.session import fresh_dir
 from marquee.sources import tables
 from marquee.store import kv
-from marquee.store.publish import directory_client_factory, publish
+from marquee.store.publish import directory_client_factory, publish, read_directory
 from marquee.store.versioned import VersionedTable
 
 SAMPLE_USER = 1
@@ -100,7 +100,7 @@ def kv_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = kv_encode_job(spark, data_dir)
     sink = fresh_dir(spark, "kv-publish")
     publish(records, directory_client_factory(sink))
-    return spark.read.schema("key string, value string").json(sink)
+    return read_directory(spark, sink)
 
 
 def kv_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*\z"
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
 _DIGITS = r"^[0-9]+\z"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 _BOM = "﻿"
@@ -51,7 +51,7 @@ def _strip_line(line: Column, line_no: Column) -> Column:
 
 def _fields(line: Column) -> Column:
     """The unquoted fields of a well-formed line: NULL for an empty unquoted field."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
     ).otherwise(F.when(f != "", f)))

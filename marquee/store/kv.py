@@ -47,8 +47,16 @@ def upsert(store: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _whole(text: Column) -> Column:
+    """A whole number however it is written; plain digits keep all their places."""
     number = usable_rating(text.try_cast("double"))
-    return F.when(F.pmod(number, F.lit(1.0)) == 0.0, number.try_cast("bigint"))
+    return F.coalesce(F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")),
+        F.when(F.pmod(number, F.lit(1.0)) == 0.0, number.try_cast("bigint")))
+
+
+def _one_object(value: Column) -> Column:
+    """Whether the text is one JSON value and nothing after it; a bare NaN counts as a value."""
+    plain = F.regexp_replace(value, r"(:\s*)NaN\b", "$1null")
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1, F.lit(False))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -56,7 +64,8 @@ def _typed(text: Column, kind: str) -> Column:
         return _whole(text)
     if kind == "double":
         return usable_rating(text.try_cast("double"))
-    return text
+    # A bare NaN in place of a text reaches this point with quotes around it.
+    return F.when(text != '"NaN"', text)
 
 
 def decode_records(kv: DataFrame, prefix: str, fields, vector_fields=()) -> DataFrame:
@@ -69,8 +78,9 @@ def decode_records(kv: DataFrame, prefix: str, fields, vector_fields=()) -> Data
     names = [name for name, _ in fields] + list(vector_fields)
     schema = ", ".join(f"`{n}` string" for n in names) + f", {_CORRUPT} string"
     parsed = kv.where(F.col("key").startswith(prefix + ":")).select(
-        "key", F.from_json("value", schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("j"))
-    ok = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
+        "key", F.from_json("value", schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("j"),
+        _one_object(F.col("value")).alias("_whole_value"))
+    ok = F.col("_whole_value") & F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
     cols = [F.when(ok, _typed(F.col(f"j.`{name}`"), kind)).alias(name) for name, kind in fields]
     if vector_fields:
         cols.append(F.when(ok, F.array(*[_whole(F.col(f"j.`{n}`")) for n in vector_fields])).alias("genre_vector"))
@@ -133,8 +143,8 @@ def lookup_hit_rate(requests: DataFrame, store: DataFrame) -> DataFrame:
 
 def parse_entity_keys(store: DataFrame) -> DataFrame:
     """(key, kind, id) for keys that are exactly `user:<digits>` or `movie:<digits>`."""
-    kind = F.regexp_extract("key", r"^(user|movie):([0-9]+)$", 1)
-    digits = F.regexp_extract("key", r"^(user|movie):([0-9]+)$", 2)
+    kind = F.regexp_extract("key", r"^(user|movie):(0|[1-9][0-9]*)$", 1)
+    digits = F.regexp_extract("key", r"^(user|movie):(0|[1-9][0-9]*)$", 2)
     return (
         store.select("key", kind.alias("kind"), digits.alias("_digits"))
         .where((F.col("kind") != "") & (F.concat("kind", F.lit(":"), "_digits") == F.col("key")))

@@ -8,14 +8,14 @@ again: publishing is safe to retry at every level.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
-import tempfile
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.executor import ship_by_value
 
@@ -24,41 +24,36 @@ DEFAULT_ATTEMPTS = 5
 
 
 class DirectoryKVClient:
-    """A key-value sink writing each batch as a JSON-lines file into a shared folder.
+    """A key-value sink that writes each batch as a JSON-lines file into a shared folder, on
+    any file system that PyArrow opens by its URI.
 
-    A batch's file is named by the hash of its content and is moved into place only when
-    complete; a repeated batch finds its file already there and writes nothing. It stands
-    in for a networked store in tests and offline exports.
+    A file gets its final name only when complete. Records carry the time of their write, and
+    `read_directory` keeps the latest per key, so batches that a retry sends again, in
+    whatever order, change nothing. It stands in for a networked store in tests and exports.
     """
 
     def __init__(self, root: str):
-        if "://" in root or root.startswith("file:"):
-            scheme = root.split(":", 1)[0]
-            if scheme != "file":
-                raise ValueError(f"DirectoryKVClient needs a shared POSIX folder, not a {scheme} URI")
-            root = root[len("file:"):]
-        self.root = root
-        os.makedirs(root, exist_ok=True)
+        self.store, self.root = fs.FileSystem.from_uri(root)
+        self.store.create_dir(self.root, recursive=True)
 
     def set_many(self, pairs: list[tuple[str, str]]) -> None:
-        body = "".join(json.dumps({"key": k, "value": v}) + "\n" for k, v in pairs)
-        target = os.path.join(self.root, hashlib.sha1(body.encode("utf-8")).hexdigest() + ".json")
-        if os.path.exists(target):
-            return
-        fd, tmp = tempfile.mkstemp(dir=self.root, prefix=".part-")
-        with os.fdopen(fd, "w", encoding="utf-8") as handle:
-            handle.write(body)
-        try:
-            os.link(tmp, target)
-        except FileExistsError:
-            pass
-        finally:
-            os.unlink(tmp)
+        written = time.time_ns()
+        body = "".join(json.dumps({"key": k, "value": v, "written": written}) + "\n" for k, v in pairs)
+        name = uuid.uuid4().hex
+        with self.store.open_output_stream(f"{self.root}/_{name}") as out:
+            out.write(body.encode())
+        self.store.move(f"{self.root}/_{name}", f"{self.root}/{name}.json")
 
     def close(self) -> None:
         pass
 
 
+def read_directory(spark: SparkSession, root: str) -> DataFrame:
+    """What a directory sink holds: the latest value of every key."""
+    rows = spark.read.schema("key string, value string, written bigint").json(root)
+    return rows.groupBy("key").agg(F.max_by("value", "written").alias("value"))
+
+
 class RedisKVClient:
     """Adapter giving a redis-py client the `set_many` interface (non-transactional pipeline)."""
 

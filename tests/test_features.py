@@ -31,24 +31,23 @@ def test_feature_views_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(odd, sql))
 
 
-def test_base_fixture(spark):
+def test_statistics_of_a_small_log(spark):
+    day = 86400
     ratings = spark.createDataFrame(
-        [(1, 1, 4.0, 1000), (1, 2, 3.5, 2000), (1, 3, 5.0, 3000), (2, 1, 2.0, 1500), (2, 2, 1.5, 2500), (3, 1, 4.5, 1200)],
+        [(7, 21, 3.0, 0), (7, 22, 4.0, 2 * day), (7, 23, 5.0, 5 * day), (8, 21, 1.0, 9 * day)],
         "userId bigint, movieId bigint, rating double, timestamp bigint")
     movies = spark.createDataFrame(
-        [(1, "Toy Story (1995)", "Adventure|Animation"), (2, "Jumanji (1995)", "Adventure|Comedy"),
-         (3, "Heat (1995)", "Action|Crime|Thriller")], "movieId bigint, title string, genres string")
-    uf = {r.userId: r for r in features.user_features(ratings).collect()}
-    assert uf[1].avg_rating_given == pytest.approx(4.166667, abs=1e-6)
-    assert uf[1].rating_std == pytest.approx(0.763763, abs=1e-6)
-    assert uf[3].rating_std == 0.0 and uf[3].total_ratings == 1
-    assert all(r.days_since_last_rating == 0 and r.activity_span_days == 0 for r in uf.values())
-    mf = {r.movieId: r for r in features.movie_features(ratings, movies).collect()}
-    assert mf[1].avg_rating_received == pytest.approx(3.5)
-    assert mf[1].rating_std == pytest.approx(1.322876, abs=1e-6)
-    assert {r.release_year for r in mf.values()} == {1995}
-    assert (mf[1].genre_adventure, mf[1].genre_animation, mf[1].genre_comedy) == (1, 1, 0)
-    assert "genres" not in features.movie_features(ratings, movies).columns
+        [(21, "Glass Harbour (1987)", "Drama|Mystery"), (22, "Night Ferry (2011)", "War"), (23, "Untitled", "Comedy")],
+        "movieId bigint, title string, genres string")
+    uf = {r.userId: tuple(r)[1:] for r in features.user_features(ratings).collect()}
+    assert uf == {7: (4.0, 1.0, 3, 4, 5), 8: (1.0, 0.0, 1, 0, 0)}
+    table = features.movie_features(ratings, movies)
+    mf = {r.movieId: r for r in table.collect()}
+    assert (mf[21].avg_rating_received, mf[21].total_ratings) == (2.0, 2)
+    assert mf[21].rating_std == pytest.approx(2 ** 0.5)
+    assert [mf[m].release_year for m in (21, 22, 23)] == [1987, 2011, 0]
+    assert (mf[21].genre_drama, mf[21].genre_mystery, mf[21].genre_war) == (1, 1, 0)
+    assert "genres" not in table.columns
 
 
 def test_edge_fixture(spark):
@@ -57,8 +56,8 @@ def test_edge_fixture(spark):
          (None, 1, 0.5, 864000), (12, 99, float("nan"), 172800)],
         "userId bigint, movieId bigint, rating double, timestamp bigint")
     movies = spark.createDataFrame(
-        [(1, "Toy Story (1995)", "Adventure|Animation"), (2, "Jumanji (1995)", "Adventure|Comedy"),
-         (3, "Heat (1995)", "Action|Crime|Thriller")], "movieId bigint, title string, genres string")
+        [(1, "Glass Harbour (1987)", "Drama|Mystery"), (2, "Night Ferry (2011)", "War"),
+         (3, "Untitled", "Comedy")], "movieId bigint, title string, genres string")
     uf = {r.userId: tuple(r) for r in features.user_features(ratings).collect()}
     assert uf[10][1:] == (3.0, pytest.approx(1.414214, abs=1e-6), 2, 9, 0)
     assert uf[11][1:] == (3.0, 0.0, 1, 9, 1)

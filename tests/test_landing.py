@@ -82,3 +82,20 @@ def test_ingest_job_writes_table_and_quarantine(spark, odd):
     quarantine = spark.read.parquet(f"{root}/lines/status=quarantine")
     assert quarantine.count() == out.where("not valid").count()
     assert quarantine.where("reason is null or line is null").count() == 0
+
+
+def test_empty_first_field_keeps_its_place(spark):
+    # Made-up deliveries whose first field is empty.
+    rows = [("landing/tags/a.csv", 1, "tag,userId,movieId,timestamp"), ("landing/tags/a.csv", 2, ",1,2,300"),
+            ("landing/tags/a.csv", 3, ",9,1,2,300"), ("landing/tags/a.csv", 4, '"",1,2,300')]
+    out = {r.line_no: (r.tag, r.userId, r.valid, r.reason) for r in landing.parse_tag_lines(_lines(spark, rows)).collect()}
+    assert out == {2: (None, 1, True, None), 3: (None, None, False, "wrong_field_count"), 4: ("", 1, True, None)}
+
+
+def test_ingestion_without_valid_rows(spark, tmp_path):
+    from marquee.plans import ingest
+
+    rows = [("landing/ratings/a.csv", 1, "userId,movieId,rating,timestamp"), ("landing/ratings/a.csv", 2, "x")]
+    _lines(spark, rows).write.parquet(str(tmp_path / "csv_lines.parquet"))
+    assert [r.valid for r in ingest.ingest_rating_csv_job(spark, str(tmp_path)).collect()] == [False]
+    assert ingest.ingest_movie_csv_job(spark, str(tmp_path)).count() == 0

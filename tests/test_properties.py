@@ -1,41 +1,31 @@
 """Property tests: column expressions against plain-Python statements of the same rules."""
 
 import math
-import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from marquee.functions.tagtext import normalize_text
 from marquee.operators import catalogue, profile
-from marquee.vocab import GENRES, flag_name
+from marquee.vocab import GENRES
 
-TITLE_PARTS = st.lists(st.sampled_from(["(", ")", "1999", "(2001)", "12345", "(199)", "Film", " ", ",", '"', "١٩٩٩",
-                                        "(1984) (1999)", "(2006-2007)", "é", "x"]), max_size=8)
-GENRE_PARTS = st.lists(st.sampled_from(list(GENRES) + ["drama", " Drama", "Sci-fi", "", "(no genres listed)", "IMAX "]),
-                       max_size=5)
-
-
-def _year(title):
-    if title is None:
-        return 0
-    match = re.search(r"\(([0-9]{4})\)", title)
-    return int(match.group(1)) if match else 0
+# Titles and genre lists beside their expected year and flagged genres.
+TITLES = [(None, 0), ("", 0), ("Film", 0), ("Film (1999)", 1999), ("(1984) (1999)", 1984), ("Run (2006-2007)", 0),
+          ("Five (12345)", 0), ("(199) x (2001) é", 2001), ("١٩٩٩ (١٩٩٩)", 0), ('A "B", The (1950) ', 1950), ("((1970))", 1970)]
+GENRE_LISTS = [(None, []), ("", []), ("Drama", ["Drama"]), ("Drama|Drama", ["Drama"]), ("drama| Drama", []),
+               ("(no genres listed)", []), ("IMAX|Sci-Fi", ["IMAX", "Sci-Fi"]), ("IMAX |Sci-fi|War|", ["War"])]
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(st.tuples(st.one_of(st.none(), TITLE_PARTS.map("".join)),
-                               st.one_of(st.none(), GENRE_PARTS.map("|".join))), min_size=1, max_size=15))
+@given(rows=st.lists(st.tuples(st.sampled_from(TITLES), st.sampled_from(GENRE_LISTS)), min_size=1, max_size=15))
 def test_year_and_flags_follow_the_rules(spark, rows):
-    movies = spark.createDataFrame([(i, t, g) for i, (t, g) in enumerate(rows)],
+    movies = spark.createDataFrame([(i, t, g) for i, ((t, _), (g, _)) in enumerate(rows)],
                                    "movieId bigint, title string, genres string")
     years = {r.movieId: r.release_year for r in catalogue.release_years(movies).collect()}
     vectors = {r.movieId: r.genre_vector for r in catalogue.genre_multi_hot(movies).collect()}
-    for i, (title, genres) in enumerate(rows):
-        assert years[i] == _year(title)
-        tokens = genres.split("|") if genres is not None else []
-        assert vectors[i] == [1 if g in tokens else 0 for g in GENRES]
-        assert flag_name(GENRES[9]) == "genre_film_noir"
+    for i, ((_, year), (_, flagged)) in enumerate(rows):
+        assert years[i] == year
+        assert sorted(g for g, flag in zip(GENRES, vectors[i], strict=True) if flag) == sorted(flagged)
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -8,7 +8,7 @@ from marquee.operators import checks
 from marquee.plans import clean, eda
 from marquee.plans import store as jobs
 from marquee.store import kv
-from marquee.store.publish import DirectoryKVClient, directory_client_factory, publish
+from marquee.store.publish import DirectoryKVClient, directory_client_factory, publish, read_directory
 from marquee.store.versioned import VersionedTable
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
@@ -107,9 +107,10 @@ def test_publish_batches_and_retries(spark, tmp_path):
         F.concat(F.lit("user:"), F.col("id").cast("string")).alias("key"), F.col("id").cast("string").alias("value"))
     root = str(tmp_path / "kv")
     publish(records, directory_client_factory(root), batch_size=100)
-    publish(records, directory_client_factory(root), batch_size=100)  # a repeat changes nothing
+    # A repeat in another order changes nothing.
+    publish(records.orderBy(F.rand(3)), directory_client_factory(root), batch_size=100)
     files = [f for f in os.listdir(root) if f.endswith(".json")]
-    got = spark.read.schema("key string, value string").json(root)
+    got = read_directory(spark, root)
     assert got.count() == 1234 and got.distinct().count() == 1234
     assert all(sum(1 for _ in open(os.path.join(root, f))) <= 100 for f in files)
 
@@ -124,7 +125,7 @@ def test_publish_batches_and_retries(spark, tmp_path):
 
     root2 = str(tmp_path / "kv2")
     publish(records.coalesce(1), lambda: Flaky(root2), batch_size=500, backoff=0.0)
-    assert spark.read.schema("key string, value string").json(root2).count() == 1234
+    assert read_directory(spark, root2).count() == 1234
 
 
 def test_checks_pass_and_fail(spark):
@@ -158,3 +159,20 @@ def test_eda_report_writes_side_tables(spark, sf001, tmp_path):
     assert_same_rows(list(report.items()), duck_rows(sf001, profile.RATINGS_EDA_REPORT_SQL))
     for name in eda.SIDE_TABLES:
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+
+
+def test_decoding_is_strict_and_exact(spark):
+    big = 2 ** 53 + 1
+    store = spark.createDataFrame([
+        ("user:1", '{"userId": %d, "total_ratings": 2.0}' % big), ("user:2", '{"userId": 3} x'),
+        ("user:3", '{"userId": 3}{"userId": 4}'), ("user:4", '{"userId": 4, "rating_std": NaN}'),
+        ("movie:5", '{"movieId": 5, "title": NaN}'), ("movie:6", '{"movieId": 6, "title": "NaN"}'),
+    ], "key string, value string")
+    users = {r.key: (r.parsed, r.userId) for r in kv.decode_users(store).collect()}
+    assert users == {"user:1": (True, big), "user:2": (False, None), "user:3": (False, None), "user:4": (True, 4)}
+    assert {r.key: r.title for r in kv.decode_movies(store).collect()} == {"movie:5": None, "movie:6": "NaN"}
+
+
+def test_padded_ids_are_not_entity_keys(spark):
+    store = spark.createDataFrame([("movie:007", "{}"), ("movie:7", "{}"), ("user:0", "{}")], "key string, value string")
+    assert {r.key for r in kv.parse_entity_keys(store).collect()} == {"movie:7", "user:0"}

@@ -135,3 +135,10 @@ def test_changelog_replay_and_compaction(spark, tmp_path, monkeypatch):
     log.write(spark.createDataFrame([("d", 4)], schema), 3)
     assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", 9), ("b", 3), ("c", 9), ("d", 4)]
     assert log.snapshots.exists()
+
+
+def test_changelog_keeps_rows_after_empty_batches(spark, tmp_path):
+    log = changelog.ChangeLog(spark, str(tmp_path / "log"), ["k"], compact_every=2)
+    for batch, keys in enumerate(["", "", "", "a", "b", "c"]):
+        log.write(spark.createDataFrame([(k, batch) for k in keys], "k string, v int"), batch)
+    assert {tuple(r) for r in log.latest(["k"]).collect()} == {("a", 3), ("b", 4), ("c", 5)}
