@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import normalize_tag
+from marquee.functions.columns import genre_flags, genre_tokens, normalize_tag
+from marquee.vocab import GENRES
 
 TOP_TAGS_PER_MOVIE = 3
 
@@ -59,6 +60,34 @@ def tag_vocabulary(tags: DataFrame) -> DataFrame:
 
 
 _NORM = "nullif(trim(regexp_replace(lower(nfc_normalize(tag)), '\\s+', ' ', 'g')), '') "
+def tag_genre_affinity(tags: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per normalized tag and vocabulary genre found together on a catalogue movie: how many
+    movies have both, their share of the tag's movies, and that share over the genre's share
+    of the catalogue (above 1: together more often than by chance).
+
+    A movie's genres stay 19 flags in one row, so the join adds no rows and one aggregate
+    per tag counts all genres.
+    """
+    flags = [f"_g{i}" for i in range(len(GENRES))]
+    listed = (
+        movies.where(F.col("movieId").isNotNull()).select("movieId", genre_tokens("genres").alias("_t"))
+        .select("movieId", *[c.alias(n) for c, n in zip(genre_flags("_t"), flags)])
+        .groupBy("movieId").agg(*[F.max(n).alias(n) for n in flags])
+    )
+
+    def per_genre(counted: DataFrame, *keys: str) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(g).alias("genre"), F.col(n).alias("n_movies"))
+                                    for g, n in zip(GENRES, flags)]))
+        return counted.select(*keys, "_all", pairs.alias("_p")).select(*keys, "_all", "_p.*")
+
+    sums = [F.count(F.lit(1)).alias("_all"), *[F.sum(n).cast("bigint").alias(n) for n in flags]]
+    tagged = _named_tags(tags).select("movieId", "tag_norm").distinct().join(listed, "movieId")
+    together = per_genre(tagged.groupBy("tag_norm").agg(*sums), "tag_norm").where(F.col("n_movies") > 0)
+    shares = per_genre(listed.agg(*sums)).select("genre", (F.col("n_movies") / F.col("_all")).alias("_share"))
+    return together.withColumn("tag_share", F.col("n_movies") / F.col("_all")).join(shares, "genre").select(
+        "tag_norm", "genre", "n_movies", "tag_share", (F.col("tag_share") / F.col("_share")).alias("lift"))
+
+
 NORMALIZE_TAGS_SQL = """
 SELECT userId, movieId, tag, timestamp, trim(regexp_replace(lower(nfc_normalize(tag)), '\\s+', ' ', 'g')) AS tag_norm
 FROM tags
@@ -78,6 +107,21 @@ SELECT userId, count(*) AS n_rows, count(DISTINCT tag_norm) AS n_distinct_tags,
        min(timestamp) AS first_ts, max(timestamp) AS last_ts
 FROM (SELECT userId, movieId, timestamp, {_NORM} AS tag_norm FROM tags) GROUP BY userId
 """
+TAG_GENRE_AFFINITY_SQL = f"""
+WITH listed AS (SELECT DISTINCT movieId FROM movies WHERE movieId IS NOT NULL),
+labels AS (
+  SELECT DISTINCT movieId, genre FROM (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM movies)
+  WHERE movieId IS NOT NULL AND genre IN ({", ".join(f"'{g}'" for g in GENRES)})
+), tagged AS (
+  SELECT DISTINCT movieId, tag_norm FROM ({NORMALIZE_TAGS_SQL})
+  WHERE tag_norm <> '' AND movieId IN (SELECT movieId FROM listed)
+), per_tag AS (SELECT tag_norm, count(*) AS n FROM tagged GROUP BY 1),
+per_genre AS (SELECT genre, count(*) / (SELECT count(*) FROM listed) AS share FROM labels GROUP BY 1)
+SELECT tag_norm, genre, count(*) AS n_movies, count(*) / any_value(per_tag.n) AS tag_share,
+       count(*) / any_value(per_tag.n) / any_value(per_genre.share) AS lift
+FROM tagged JOIN labels USING (movieId) JOIN per_tag USING (tag_norm) JOIN per_genre USING (genre)
+GROUP BY tag_norm, genre
+"""
 TAG_VOCABULARY_SQL = f"""
 SELECT tag_norm, count(*) AS n_rows, count(DISTINCT tag) AS n_variants, count(DISTINCT movieId) AS n_movies
 FROM (SELECT movieId, tag, {_NORM} AS tag_norm FROM tags) WHERE tag_norm IS NOT NULL GROUP BY tag_norm

@@ -162,6 +162,10 @@ def user_tag_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_ops.user_tag_activity(_t(spark, data_dir))
 
 
+def tag_genre_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tag_ops.tag_genre_affinity(_t(spark, data_dir), _m(spark, data_dir))
+
+
 def tag_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_ops.tag_vocabulary(_t(spark, data_dir))
 

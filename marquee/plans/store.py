@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import checks
+from marquee.operators import checks, staleness
 from marquee.operators.features import movie_features, user_features
 from marquee.session import fresh_dir
 from marquee.sources import tables
@@ -75,14 +75,14 @@ class FeatureStore:
 
 
 def materialize_from_csv(spark: SparkSession, ratings_csv: str, movies_csv: str, store_root: str,
-                         seed: DataFrame | None = None) -> MaterializeResult:
+                         seed: DataFrame | None = None, multi_line: bool = False) -> MaterializeResult:
     """The end-to-end job from CSV files: the CSV is staged to Parquet once, then both
-    feature builds read the staged copy."""
+    feature builds read the staged copy. `multi_line` allows line breaks inside titles."""
     from marquee.sources.csv_files import read_movies_csv, read_ratings_csv
 
     staged = f"{store_root.rstrip('/')}/staged-{uuid.uuid4().hex}"
     read_ratings_csv(spark, ratings_csv).write.parquet(f"{staged}/ratings")
-    read_movies_csv(spark, movies_csv).write.parquet(f"{staged}/movies")
+    read_movies_csv(spark, movies_csv, multi_line).write.parquet(f"{staged}/movies")
     store = FeatureStore(spark, store_root)
     return store.materialize(spark.read.parquet(f"{staged}/ratings"), spark.read.parquet(f"{staged}/movies"), seed)
 
@@ -141,6 +141,15 @@ def online_offline_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.online_offline_drift(tables.ratings(spark, data_dir), tables.feature_kv(spark, data_dir))
 
 
+def feature_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staleness.feature_freshness(tables.ratings(spark, data_dir), tables.feature_kv(spark, data_dir),
+                                       tables.feature_writes(spark, data_dir))
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staleness.feature_drift(tables.ratings(spark, data_dir), tables.feature_kv(spark, data_dir))
+
+
 def check_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_reconciliation(online_offline_drift_job(spark, data_dir))
 

@@ -3,7 +3,7 @@
 Schemas are declared, never inferred. The header is checked against the declared
 column names (a delivery with reordered columns fails instead of silently binding by
 position), a doubled quote inside a quoted field is one quote, and any malformed record
-fails the read. Records spanning lines need `multi_line=True`, which makes each file one
+fails the read. An empty field is NULL, two quotes are the empty string. Records spanning lines need `multi_line=True`, which makes each file one
 split; leave it off for large files.
 """
 
@@ -21,8 +21,10 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Fal
         .option("quote", '"')
         .option("escape", '"')
         .option("enforceSchema", False)
+        .option("nullValue", "\u0000")  # stands for an empty unquoted field; "" stays a text
         .option("mode", "FAILFAST")
         .option("multiLine", multi_line)
+        .option("lineSep", "\n")  # a carriage return inside a text stays
         .csv(path)
     )
 

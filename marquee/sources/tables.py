@@ -17,6 +17,8 @@ SCHEMAS: dict[str, str] = {
     "tags": "userId bigint, movieId bigint, tag string, timestamp bigint",
     # The online feature store: one JSON object per key.
     "feature_kv": "key string, value string",
+    # When records were written to the online store (epoch seconds).
+    "feature_writes": "key string, written_at bigint",
     # Feature lookups received by the serving side.
     "lookup_requests": "request_id bigint, userId bigint, movieId bigint, requested_at timestamp",
     # Raw lines of CSV files in the landing folder.
@@ -52,6 +54,10 @@ def feature_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_kv")
 
 
+def feature_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feature_writes")
+
+
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
 

@@ -95,6 +95,20 @@ def decode_movies(kv: DataFrame) -> DataFrame:
     return decode_records(kv, "movie", MOVIE_RECORD_FIELDS, FLAG_COLUMNS)
 
 
+def rating_summaries(store: DataFrame) -> DataFrame:
+    """Every key of the store with its mean rating, spread, count, title and year; what a
+    record lacks is NULL, and keys of other applications have only NULLs."""
+    none = F.lit(None)
+    users = decode_users(store).select(
+        "key", F.col("avg_rating_given").alias("avg_rating"), "rating_std", "total_ratings",
+        none.cast("string").alias("title"), none.cast("bigint").alias("release_year"))
+    movies = decode_records(store, "movie", MOVIE_RECORD_FIELDS).select(
+        "key", F.col("avg_rating_received").alias("avg_rating"), "rating_std", "total_ratings", "title",
+        "release_year")
+    others = store.where(~F.coalesce(F.col("key").rlike("^(user|movie):"), F.lit(False))).select("key")
+    return users.unionByName(movies).unionByName(others, allowMissingColumns=True)
+
+
 def lookup(requests: DataFrame, store: DataFrame, id_col: str, prefix: str) -> DataFrame:
     """One row per request with a non-null id: the stored text, or `{}` on a miss."""
     wanted = requests.where(F.col(id_col).isNotNull()).select(

@@ -36,3 +36,11 @@ def test_materialize_from_csv(spark, tmp_path):
     online = {r.key: json.loads(r.value) for r in result.online.collect()}
     assert online["movie:1"]["title"] == "Toy, Story (1995)" and online["movie:1"]["genre_animation"] == 1
     assert online["user:1"]["days_since_last_rating"] == 1 and online["user:2"]["days_since_last_rating"] == 0
+
+
+def test_empty_text_and_null_stay_apart_and_texts_keep_line_breaks(spark, tmp_path):
+    path = tmp_path / "tags.csv"
+    path.write_bytes(b'userId,movieId,tag,timestamp\n1,2,"",3\n1,2,,4\n,2," a\r\n\\""b ",5\n')
+    rows = {r.timestamp: r for r in csv_files.read_tags_csv(spark, str(path), multi_line=True).collect()}
+    assert rows[3].tag == "" and rows[4].tag is None
+    assert rows[5].userId is None and rows[5].tag == ' a\r\n\\"b '
