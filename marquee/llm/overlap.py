@@ -1,9 +1,11 @@
 """Join documents whose sets of word n-grams overlap, with prefix trees.
 
 Each n-gram is a 64-bit hash, and the order of the hashes is the global order of all sets.
-Sets that may be similar are brought together by `ORDERS` further orders: under each, the
-first `DEPTH` n-grams of a set are its path into that order's tree, and sets that share a path
-are in one block. Two sets at the threshold share no path in one of a thousand million cases.
+Sets that may be similar are brought together by further orders: under each, the first `DEPTH`
+n-grams of a set are its path into that order's tree, and sets that share a path are in one
+block. Two sets at the threshold share no path in one of a thousand million cases at most. Sets
+of up to `SHORT` n-grams are brought together without exception, by combinations of their first
+n-grams in the global order.
 Inside a block, a prefix tree over the sorted sets is walked once for every set: overlaps
 with a common prefix are counted once, and a branch is left when what remains of both sets
 cannot reach the threshold. Equal sets are joined first and enter a block once.
@@ -13,6 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +29,38 @@ from marquee.llm.components import components
 
 DEPTH = 8
 MISSED = 1e-9
+# Two sets of at most this many n-grams are never missed.
+SHORT = 24
 # Distinct sets that one task compares; larger blocks are dealt over tasks in pairs of parts.
 PART_SETS = 2000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def orders(percent: int) -> int:
-    """Orders needed for a pair at the threshold to share a path but for one in `1 / MISSED`."""
-    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** DEPTH))
+@cache
+def orders(percent: int, size: int) -> int:
+    """Orders needed for a pair at the threshold, with `size` n-grams or more in the larger set,
+    to share a path but for one in `1 / MISSED`. Falls with `size`: the fewer n-grams there are,
+    the sooner the first `DEPTH` of them include one that is not shared."""
+    def needed(union: int) -> int:
+        shared = -(-percent * union // 100)
+        if shared == union:  # equal sets, which need no path
+            return 1
+        chance = math.prod((shared - k) / (union - k) for k in range(DEPTH))
+        return math.ceil(math.log(MISSED) / math.log(1 - chance))
+
+    # The rounding of the shared n-grams repeats after 100.
+    return max(map(needed, range(size, size + 100)))
+
+
+@cache
+def picks(percent: int, size: int) -> np.ndarray:
+    """Positions of the n-grams, one combination a row, by which a set of `size` n-grams meets
+    every other short set at the threshold. Unequal sets at the threshold share `least` n-grams
+    or more, and of those the first `least` are among the first n-grams of both."""
+    smallest = -(-100 // (100 - percent))
+    least = -(-percent * smallest // 100)
+    first = size - -(-percent * size // 100) + least
+    return np.array([*combinations(range(min(first, size)), least)], np.int64).reshape(-1, least)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -55,6 +83,12 @@ def ngrams(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(scramble(run))
 
 
+def fold(start: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    for column in columns:
+        start = scramble(start * BASE + column)
+    return start
+
+
 def paths(grams: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """A hash of the first `DEPTH` n-grams under each order."""
     first = np.empty((len(multipliers), min(DEPTH, len(grams))), np.uint64)
@@ -65,10 +99,20 @@ def paths(grams: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
             ranked = np.partition(ranked, DEPTH - 1, axis=1)[:, :DEPTH]
         first[i:i + step] = ranked
     first.sort(axis=1)
-    out = multipliers.copy()
-    for column in first.T:
-        out = scramble(out * BASE + column)
-    return out
+    return fold(multipliers, first.T)
+
+
+def meeting_points(grams: np.ndarray, percent: int, multipliers: np.ndarray) -> np.ndarray:
+    """Hashes of which two sets at the threshold have one in common."""
+    size, found = len(grams), []
+    if size <= SHORT:
+        places = picks(percent, size)
+        found.append(fold(np.zeros(len(places), np.uint64), grams[places].T))
+    if 100 * size >= percent * (SHORT + 1):  # may be similar to a longer set
+        # Sizes are rounded down to a power of two, so that few numbers of orders are worked out.
+        known = max(SHORT + 1, 1 << (size.bit_length() - 1))
+        found.append(paths(grams, multipliers[:orders(percent, known)]))
+    return np.concatenate(found)
 
 
 class Forest:
@@ -129,17 +173,17 @@ def linked(sets: list[np.ndarray], percent: int, sides: list[int] | None = None)
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """`doc_id`, `n_shingles`, the hash `grams` of the whole set (null for an empty one) and
-    the set's paths."""
+    the set's `paths`, which bring it together with similar ones."""
     def make():
         rng = np.random.default_rng(11)
-        multipliers = rng.integers(0, 2 ** 63, orders(percent), np.uint64) * np.uint64(2) + np.uint64(1)
+        multipliers = rng.integers(0, 2 ** 63, orders(percent, SHORT + 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
         def work(ids, texts):
             for doc_id, text in zip(ids, texts):
                 own = ngrams(text, size)
                 if len(own):
                     yield (doc_id, len(own), xxhash.xxh3_64_intdigest(own.tobytes()) >> 1,
-                           paths(own, multipliers).view(np.int64))
+                           meeting_points(own, percent, multipliers).view(np.int64))
                 else:
                     yield doc_id, 0, None, None
         return work
@@ -175,6 +219,10 @@ def overlap_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
                   .where("n > 1").select("path", "least"), "shared-paths")
     near = sieve(entries, "path", shared.select("path")).join(shared, "path").where("grams != least").select(
         F.col("grams").alias("a"), F.col("least").alias("b")).distinct()
+    # Sets that a set meets are linked to the smallest of them, which many sets have in common:
+    # the same components from far fewer links.
+    stars = near.groupBy("a").agg(F.min("b").alias("hub"), F.collect_set("b").alias("met"))
+    near = stars.select(F.explode(F.array_append("met", F.col("a"))).alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
     blocks = components(near).select(F.col("node").alias("grams"), F.col("root").alias("block"))
     sizes = blocks.groupBy("block").agg(F.count("*").alias("sets"))
     parts = F.ceil(F.col("sets") / PART_SETS).cast("int")

@@ -53,6 +53,35 @@ def test_overlap_groups_equal_all_pairs(spark, texts, monkeypatch):
     assert Counter(map(tuple, found)) == want
 
 
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_short_texts_meet_their_extensions(spark, size, percent):
+    # Texts of 4 to 20 invented words, each with a copy that has one word more.
+    docs, want = [], {}
+    for n in [*range(4, 21)] * 6:
+        first = len(docs)
+        words = [f"w{first}x{k}" for k in range(n + 1)]
+        docs += [(first, " ".join(words[:n])), (first + 1, " ".join(words))]
+        short, long = max(1, n - size + 1), max(1, n - size + 2)
+        similar = n >= size and 100 * short >= percent * long
+        want |= {first: first, first + 1: first if similar else first + 1}
+    found = overlap.overlap_groups(frame(spark, docs), size, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
+def test_similar_sets_of_any_size_meet():
+    rng = np.random.default_rng(1)
+    for percent in (70, 80, 85, 90):
+        multipliers = rng.integers(0, 2 ** 63, overlap.orders(percent, overlap.SHORT + 1), np.uint64) * np.uint64(2) + np.uint64(1)
+        for union in [*range(2, 60)] * 8:
+            shared = -(-percent * union // 100)
+            grams = rng.integers(0, 2 ** 64, union, np.uint64)
+            cut = rng.integers(shared, union + 1)
+            a, b = np.sort(grams[:cut]), np.sort(np.concatenate([grams[:shared], grams[cut:]]))
+            if len(a) != len(b) or (a != b).any():
+                meet = [overlap.meeting_points(x, percent, multipliers) for x in (a, b)]
+                assert len(np.intersect1d(*meet)), (percent, union, len(a), len(b))
+
+
 def test_drop_overlapping_keeps_one_of_each_group(spark):
     copies = [(i, " ".join(WORDS)) for i in (4, 2, 7, 7)] + [(9, "other text"), (9, "other text"), (5, None)]
     kept = overlap.drop_overlapping(frame(spark, copies)).select("doc_id").collect()
