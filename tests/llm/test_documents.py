@@ -220,6 +220,17 @@ def test_toxicity_of_disguised_words(spark):
     assert len(unlabelled) == len(new) and not any(r.predicted for r in unlabelled)
 
 
+def test_toxicity_of_spaced_words_in_sentences(spark):
+    # Invented sentences; the insult is mild and only labelled for the test.
+    rng = random.Random(7)
+    docs = [(i, "he is a " + " ".join(rng.choices(WORDS, k=30)) + (" idiot" if i % 4 == 0 else "")) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    new = ["he is a i d i o t", "he is a i d ! o t", "what a i.d.1.o.t he is", "he is a b a d a i d i o t", "i d i o t a he is",
+           "he is a b a d a", "he is a 1 2 3 4 5"]
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame(spark, docs + [*enumerate(new, 1000)]), labels).collect()}
+    assert [found[i] for i in range(1000, 1007)] == [1, 1, 1, 1, 1, 0, 0]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, []).where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
