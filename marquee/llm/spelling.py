@@ -4,8 +4,8 @@ Short grams that many words hold are of little use to find similar words, so the
 extends them: a gram of more letters is in it if the gram that it extends is common. A word is
 decomposed into the longest grams of the dictionary. One edit affects at most the grams that
 overlap at one letter; with that bound, known for each word, a variant must be in one of the lists
-of the word's rarest grams, one list more than an edit can affect. What these lists hold at a
-fitting position is verified by edit distance.
+of the word's rarest grams, one list more than an edit can affect. Lists are kept by the gram's
+place and the word's length, and what they hold is verified by edit distance.
 """
 
 from __future__ import annotations
@@ -98,11 +98,17 @@ def rarest(word: str, grams: dict[str, int]) -> list[tuple[int, int]]:
     return best[1]  # pairs of letters always leave one that isn't affected
 
 
-def places(word: str, start: int, end: int) -> tuple[int, int]:
-    """Keys of a gram by its distance from the word's beginning and from its end. An edit on one
-    side of a gram leaves the distance on the other side."""
-    gram = word[start:end]
-    return tuple(xxhash.xxh3_64_intdigest(f"{gram}{at}") - 2 ** 63 for at in (start, end - len(word) - 1))
+def place(gram: str, start: int, length: int) -> int:
+    """Key of a gram that starts at a position of a word of some length."""
+    return xxhash.xxh3_64_intdigest(f"{gram}{start} {length}") - 2 ** 63
+
+
+def probes(word: str, grams: dict[str, int]) -> set[int]:
+    """Where variants of the same length or one letter more have one of the word's rarest grams: at
+    the same place, or one further if the letter was inserted before it."""
+    size = len(word)
+    return {place(word[a:b], at, length) for a, b in rarest(word, grams)
+            for at, length in ((a, size), (a, size + 1), (a + 1, size + 1))}
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -112,29 +118,34 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = gram_dictionary(words)
 
     def probe():
-        def work(names):
-            for name in names:
-                yield name, list({key for a, b in rarest(name, grams) for key in places(name, a, b)})
+        def work(names, counts):
+            for name, n in zip(names, counts):
+                yield name, n, list(probes(name, grams))
         return work
 
     def index():
         def work(names, counts):
             for name, n in zip(names, counts):
-                keys = set()
-                for start in range(len(name) - SHORTEST + 1):
+                keys, size = [], len(name)
+                for start in range(size - SHORTEST + 1):
                     end = start + SHORTEST
-                    while end <= min(start + LONGEST, len(name)) and name[start:end] in grams:
-                        keys.update(places(name, start, end))
+                    while end <= min(start + LONGEST, size) and name[start:end] in grams:
+                        keys.append(place(name[start:end], start, size))
                         end += 1
-                yield name, n, list(keys)
+                yield name, n, keys
         return work
 
-    probes = map_rows(words.select("word"), probe, {"word": "string", "keys": "array<bigint>"}, 2000)
-    lists = map_rows(words.select("word", "n"), index, {"near": "string", "near_n": "bigint", "keys": "array<bigint>"}, 2000)
-    probes = probes.select("word", F.explode("keys").alias("key"))
-    lists = lists.select("near", "near_n", F.explode("keys").alias("key"))
-    return (probes.join(lists, (probes["key"] == lists["key"]) & (F.levenshtein("word", "near", 1) == 1))
-            .groupBy("word", "near").agg(F.first("near_n").alias("near_n")))
+    schema = {"word": "string", "n": "bigint", "keys": "array<bigint>"}
+    left = map_rows(words.select("word", "n"), probe, schema, 2000).select("word", "n", F.explode("keys").alias("key"))
+    lists = map_rows(words.select("word", "n"), index, schema, 2000).select(
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("keys").alias("key"))
+    pairs = (left.join(lists, (left["key"] == lists["key"]) & (F.levenshtein("word", "near", 1) == 1))
+             .groupBy("word", "near").agg(F.first("n").alias("n"), F.first("near_n").alias("near_n")))
+    # Words of one length find each other; a shorter one finds the longer for both.
+    ways = [F.struct("word", "near", "near_n"),
+            F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))]
+    longer = F.length("near") > F.length("word")
+    return pairs.select(F.explode(F.when(longer, F.array(*ways)).otherwise(F.array(ways[0]))).alias("pair")).select("pair.*")
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:
