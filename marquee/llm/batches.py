@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.session import fresh_dir
@@ -47,6 +47,18 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterator[tuple]]],
     return df.mapInArrow(run, ddl(schema))
 
 
+def text_function(make: Callable[[], Callable[[str | None], object]], kind: str) -> Callable[..., Column]:
+    """A column function of a text. `make()` runs once a task and returns the function of one text.
+    Only the text goes to Python and only the result comes back; other columns stay in the JVM."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = make()
+        for batch in batches:
+            parts = (batch.slice(start, ROWS).to_pylist() for start in range(0, len(batch), ROWS))
+            yield pa.array([work(text) for part in parts for text in part], TYPES[kind])
+
+    return F.arrow_udf(run, kind)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back: cuts lineage, survives lost
     executors, and gives the optimizer the table's true size for its choice of joins."""

@@ -19,9 +19,13 @@ CONTAINMENT = 0.8
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
+def plain(text: str = "text") -> F.Column:
+    """Lower-cased runs of letters and digits with one blank between them."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD, " "))
+
+
 def words(text: str = "text") -> F.Column:
-    """Lower-cased runs of letters and digits."""
-    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD, " ")), " ")
+    return F.split(plain(text), " ")
 
 
 def shingles(tokens: F.Column, width: int, hashed: bool) -> F.Column:
@@ -35,10 +39,6 @@ def shingles(tokens: F.Column, width: int, hashed: bool) -> F.Column:
         F.sequence(F.lit(1), F.size(tokens) - width + 1), run)).otherwise(F.array().cast(kind))
 
 
-def all_shingles(tokens: F.Column, widths: list[int], hashed: bool) -> F.Column:
-    return F.array_distinct(F.concat(*(shingles(tokens, width, hashed) for width in widths)))
-
-
 def item_sketches(items: DataFrame, widths: list[int], containment: float) -> DataFrame:
     """Items with their exact shingles and the minima that stand for them in the search. An
     item of fewer than `SHINGLE` words is one shingle of its own width."""
@@ -66,17 +66,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTA
     minima = keep(items.select("item_id", F.explode("minima").alias("hash")), "benchmark-minima")
     keyed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = (keyed.select("text_key", words().alias("tokens"))
-             .select("text_key", F.explode(all_shingles(F.col("tokens"), widths, True)).alias("hash"))
+             .select("text_key", F.explode(F.concat(*(shingles(F.col("tokens"), n, True) for n in widths))).alias("hash"))
              .join(minima, "hash").select("text_key", "item_id").distinct())
     candidates = keep(found, "leak-candidates")
-    shared = F.size(F.array_intersect("held", "grams"))
+    # With a blank at both ends, a shingle's words are found in the text only as whole words.
+    held = F.filter("grams", lambda gram: F.contains("padded", F.concat(F.lit(" "), gram, F.lit(" "))))
     return (keyed.join(candidates, "text_key")
-            .select("doc_id", "text_key", "item_id", words().alias("tokens"))
-            .select("doc_id", "text_key", "item_id", all_shingles(F.col("tokens"), widths, False).alias("held"))
+            .select("doc_id", "text_key", "item_id", F.concat(F.lit(" "), plain(), F.lit(" ")).alias("padded"))
             .join(items.select("item_id", "grams"), "item_id")
-            .select("doc_id", "item_id", F.size("grams").alias("item_shingles"), shared.alias("shared"),
-                    (shared / F.size("grams")).alias("containment"), "text_key")
-            .where(F.col("shared") >= containment * F.col("item_shingles") - 1e-9))
+            .select("doc_id", "item_id", F.size("grams").alias("item_shingles"), F.size(held).alias("shared"), "text_key")
+            .where(F.col("shared") >= containment * F.col("item_shingles") - 1e-9)
+            .select("doc_id", "item_id", "item_shingles", "shared",
+                    (F.col("shared") / F.col("item_shingles")).alias("containment"), "text_key"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:

@@ -3,12 +3,13 @@
 Lines found in enough documents are indexed by a minimal perfect hash: their 64-bit hashes
 get the numbers 0 to n-1 without being stored in a table, and two arrays hold each line's
 fingerprint and count. The index is sharded by hash; documents look up their lines in one
-shard after another, so that memory stays bounded and no line is shuffled twice.
+shard after another, so that memory stays bounded and no line is shuffled twice. A task gathers
+the lines of many documents first and reads every shard once for all of them.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,16 @@ import xxhash
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from marquee.llm.batches import arrow_schema, ddl, map_rows, read
+from marquee.llm.batches import ROWS, arrow_schema, ddl, map_rows, read
 from marquee.session import fresh_dir
 
 MIN_DOCUMENTS = 10
-# Lines per shard of the index, about 13 MB, and shards that a task keeps at hand.
+# Lines per shard of the index, about 13 MB.
 SHARD_LINES = 1 << 20
-SHARDS_AT_HAND = 8
+# Text that a task looks up at once, in bytes: as much as most tasks read.
+GATHERED = 1 << 28
 # Bits per line still to be placed, in each level of the perfect hash.
 SPACE = 2
 
@@ -128,7 +131,7 @@ def index_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> str:
 
 
 def open_index(path: str):
-    """A function that counts documents per line hash, reading shards as they are needed."""
+    """A function that counts documents per line hash. Every call reads each shard once at most."""
     store, folder = fs.FileSystem.from_uri(path)
     files = [f.path for f in store.get_file_info(fs.FileSelector(folder)) if f.path.endswith(".parquet")]
     where, shards = {}, 1
@@ -137,7 +140,6 @@ def open_index(path: str):
         for shard, shards in zip(table["shard"].to_pylist(), table["shards"].to_pylist()):
             where[shard] = name
 
-    @lru_cache(maxsize=SHARDS_AT_HAND)
     def load(shard: int) -> LineIndex:
         row = pq.read_table(where[shard], filesystem=store, filters=[("shard", "=", shard)]).to_pylist()[0]
         return LineIndex(*(np.frombuffer(row[name], kind) for name, kind in (
@@ -153,37 +155,55 @@ def open_index(path: str):
     return count
 
 
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches until they hold `GATHERED` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= GATHERED:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Documents without the lines found in at least `min_documents` documents: `doc_id`,
-    `text`, `lang`, `source`, `n_lines` (before) and `n_dropped`. Empty lines always stay. A
-    null or empty text counts as one empty line and gives an empty text; a document that
-    loses all lines stays with an empty text. Repeated rows count as separate documents."""
+    """Documents without the lines found in at least `min_documents` documents, with all their
+    columns, `n_lines` (before) and `n_dropped`. Empty lines always stay. A null or empty text
+    counts as one empty line and gives an empty text; a document that loses all lines stays with
+    an empty text. Repeated rows count as separate documents."""
     path = index_lines(docs, min_documents)
 
-    def make():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = open_index(path)
-
-        def work(ids, texts, langs, sources):
-            texts = [text or b"" for text in texts]
-            hashes = [line_hashes(text) for text in texts]
-            common = count(np.array([h for own in hashes for h in own], np.uint64)) >= min_documents
-            at = 0
-            for doc_id, text, lang, source, own in zip(ids, texts, langs, sources, hashes):
-                drop = common[at:at + len(own)]
-                at += len(own)
-                dropped = int(drop.sum())
-                if dropped:
-                    text = b"\n".join(line for line, d in zip(text.split(b"\n"), drop.tolist()) if not d)
-                yield doc_id, text, lang, source, len(own), dropped
-        return work
-
-    kept = map_rows(docs.select("doc_id", F.col("text").cast("binary"), "lang", "source"), make, {
-        "doc_id": "bigint", "text": "binary", "lang": "string", "source": "string",
-        "n_lines": "bigint", "n_dropped": "bigint"}, 1024)
-    return kept.withColumn("text", F.col("text").cast("string"))
+        for table in gather(batches):
+            texts = table["text"].cast(pa.binary())
+            hashes = [np.array(line_hashes(text.as_py() or b""), np.uint64) for text in texts]
+            keys, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            common, at = (count(keys) >= min_documents)[places], 0
+            for batch in table.to_batches(ROWS):
+                kept, sizes, dropped = [], [], []
+                for text in batch["text"].cast(pa.binary()):
+                    text, size = text.as_py() or b"", len(hashes[len(sizes)])
+                    drop = common[at:at + size]
+                    at += size
+                    if drop.any():
+                        text = b"\n".join(line for line, d in zip(text.split(b"\n"), drop.tolist()) if not d)
+                    kept.append(text)
+                    sizes.append(size)
+                    dropped.append(int(drop.sum()))
+                del hashes[:len(sizes)]
+                place = batch.schema.get_field_index("text")
+                columns = [*batch.columns, pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())]
+                columns[place] = pa.array(kept, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "n_lines", "n_dropped"])
+
+    docs = docs.drop("n_lines", "n_dropped")
+    schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    return docs.mapInArrow(run, schema)
 
 
 def common_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines dropped from every document, and a digest of the text that stays."""
-    return drop_common_lines(read(spark, data_dir, "documents")).select(
+    return drop_common_lines(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

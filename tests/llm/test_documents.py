@@ -240,3 +240,37 @@ def test_empty_tables(spark):
                    leaks.drop_leaks(docs, bench), privacy.find_personal_data(docs), sketches.compare_with_edits(docs),
                    language.predict_language(docs), toxicity.score_toxicity(docs, labels)):
         assert result.count() == 0
+
+
+def test_index_is_read_once_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_LINES", 5)
+    docs = [(i, "\n".join(f"line {k}" for k in range(200))) for i in range(40)]
+    path = lines.index_lines(frame(spark, docs), 10)
+    reads = Counter()
+    read_table = lines.pq.read_table
+    monkeypatch.setattr(lines.pq, "read_table", lambda name, **more: reads.update([str(more.get("filters"))]) or read_table(name, **more))
+    count = lines.open_index(path)
+    reads.clear()
+    keys = np.array(lines.line_hashes(b"\n".join(b"line %d" % k for k in range(300))), np.uint64)
+    assert sorted(count(keys).tolist()) == [0] * 100 + [40] * 200
+    assert len(reads) >= 20 and set(reads.values()) == {1}
+
+
+@pytest.mark.parametrize("gathered", [1, 1 << 28])
+def test_common_lines_keep_other_columns(spark, monkeypatch, gathered):
+    monkeypatch.setattr(lines, "GATHERED", gathered)
+    docs = spark.createDataFrame([(i, "same\nown %d" % i, 0.5, 7) for i in range(12)], "doc_id long, text string, weight double, n_lines int")
+    found = lines.drop_common_lines(docs, 10).collect()
+    assert sorted(map(tuple, found)) == [(i, "own %d" % i, 0.5, 2, 1) for i in range(12)]
+
+
+def test_toxicity_of_stretched_words_of_any_length(spark):
+    # Invented sentences with a mild insult that is only labelled for the test.
+    rng = random.Random(9)
+    docs = [(i, " ".join(rng.choices(WORDS, k=30)) + (" stupid" if i % 4 == 0 else "")) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    new = ["st" + "u" * 5000 + "pid", "s.t.u.p.i.d", "-".join("s" * 30 + "t" * 30 + "upid"), "bada" * 3000, "a" * 100_000, "x1" * 20_000]
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame(spark, docs + [*enumerate(new, 1000)]), labels).collect()}
+    assert [found[i] for i in range(1000, 1006)] == [1, 1, 1, 0, 0, 0]
+    kept = toxicity.drop_toxic(frame(spark, docs), labels)
+    assert kept.count() == 300 and kept.columns == frame(spark, docs).columns
