@@ -81,7 +81,9 @@ def online_offline_drift(ratings: DataFrame, store: DataFrame, tolerance: float
         .groupBy("movieId").agg(F.avg(usable_rating("rating")).alias("current_mean"))
         .withColumn("_rated", F.lit(True))
     )
-    keys = parse_entity_keys(store).where(F.col("kind") == "movie").select("key", F.col("id").alias("movieId"))
+    # Only keys as the store's writers spell them, so that a padded id is no second record of its movie.
+    written = F.col("key") == F.concat(F.lit("movie:"), F.col("id").cast("string"))
+    keys = parse_entity_keys(store).where((F.col("kind") == "movie") & written).select("key", F.col("id").alias("movieId"))
     stored = decode_records(store, "movie", MOVIE_RECORD_FIELDS[1:2]).join(keys, "key").select(
         "movieId", F.col("avg_rating_received").alias("stored_mean"), F.lit(True).alias("_keyed"))
     both = current.join(stored, "movieId", "full_outer")

@@ -17,6 +17,8 @@ SCHEMAS: dict[str, str] = {
     "tags": "userId bigint, movieId bigint, tag string, timestamp bigint",
     # The online feature store: one JSON object per key.
     "feature_kv": "key string, value string",
+    # A second, smaller log whose scores follow traits of users and movies.
+    "trait_ratings": "userId bigint, movieId bigint, rating double, timestamp bigint",
     # When records were written to the online store (epoch seconds).
     "feature_writes": "key string, written_at bigint",
     # Feature lookups received by the serving side.
@@ -42,6 +44,10 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
 
 
+def trait_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trait_ratings")
+
+
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marquee.operators import checks
 from marquee.plans import clean, eda
 from marquee.plans import store as jobs
+from marquee.sources.tables import SCHEMAS
 from marquee.store import kv
 from marquee.store.publish import DirectoryKVClient, directory_client_factory, publish, read_directory
 from marquee.store.versioned import VersionedTable
@@ -173,6 +174,10 @@ def test_decoding_is_strict_and_exact(spark):
     assert {r.key: r.title for r in kv.decode_movies(store).collect()} == {"movie:5": None, "movie:6": "NaN"}
 
 
-def test_padded_ids_are_not_entity_keys(spark):
-    store = spark.createDataFrame([("movie:007", "{}"), ("movie:7", "{}"), ("user:0", "{}")], "key string, value string")
-    assert {r.key for r in kv.parse_entity_keys(store).collect()} == {"movie:7", "user:0"}
+def test_padded_ids_are_stale_but_no_second_record(spark):
+    names = ("movie:007", "movie:7", "movie:9", "user:0", "user:0099", "user:1x", "user:-1", "user:5\n", "xuser:5")
+    store = spark.createDataFrame([(name, "{}") for name in names], "key string, value string")
+    ratings = spark.createDataFrame([(1, 7, 3.0, 1), (None, None, None, None)], SCHEMAS["ratings"])
+    assert {(r.key, r.id) for r in kv.stale_online_keys(ratings, store).collect()} == {
+        ("movie:9", 9), ("user:0", 0), ("user:0099", 99)}
+    assert sorted(r.movieId for r in checks.online_offline_drift(ratings, store).collect()) == [7, 9]
