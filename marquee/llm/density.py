@@ -26,16 +26,22 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 
 # Elements that hold no article text.
 DROPPED = frozenset("nav header footer aside form button select menu dialog".split())
-# Words in a class, id or role that mark page furniture.
+# Names in a class, id or role that mark page furniture, and words that may stand beside them in a
+# name: `site-footer` is furniture, `share-price` is not.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies disclaimer footer header menu nav navbar navigation newsletter "
     "notice notices popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe widget complementary contentinfo search".split())
+BESIDE = frozenset("site page main global top bottom left right box bar block area wrapper container section list "
+                   "item inner outer text content image".split())
+EMPTY = frozenset("img input wbr source link meta embed area col param track base".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption "
     "figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot "
     "th thead tr ul".split()) | DROPPED
+# Elements that hold text of the article even where they are short.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 # An opening tag here closes an open element of the same set, up to the nearest container.
 SIBLINGS = {name: group for group in (
     frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["td", "th"]), frozenset(["tr"]))
@@ -55,8 +61,13 @@ class Node:
 
 
 def furniture(attributes: str) -> bool:
-    return any(word in FURNITURE for match in NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(match).lower()))
+    """Whether a whole name among the attributes marks page furniture."""
+    for match in NAMES.findall(attributes):
+        for name in "".join(match).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", name) if word}
+            if words & FURNITURE and words <= FURNITURE | BESIDE:
+                return True
+    return False
 
 
 def parse(page: str) -> tuple[Node, list[str]]:
@@ -66,6 +77,7 @@ def parse(page: str) -> tuple[Node, list[str]]:
     blocks: list[str] = []
     words: list[str] = []
     link, at = 0, 0
+    hidden, depth = "", 0  # an inline element that is furniture, and how deep inside it we are
 
     def close_block() -> None:
         text = " ".join("".join(words).split())
@@ -74,7 +86,7 @@ def parse(page: str) -> tuple[Node, list[str]]:
             blocks.append(text)
 
     def add(text: str) -> None:
-        if text and not node.dropped:
+        if text and not node.dropped and not hidden:
             text = html.unescape(text)
             words.append(text)
             n = len(text) if not text.isspace() else 0
@@ -98,13 +110,20 @@ def parse(page: str) -> tuple[Node, list[str]]:
         if not name:
             continue
         closing, attributes = (match[2] or match[5]), match[4] or match[7] or ""
-        if name == "br":
+        if hidden and name not in BLOCKS:
+            if name == hidden:
+                depth += -1 if closing else 1
+                hidden = hidden if depth else ""
+        elif name == "br":
             words.append(" ")
+        elif name not in BLOCKS and name not in EMPTY and not closing and furniture(attributes):
+            hidden, depth = name, 1
         elif name == "a":
             link = 0 if closing else 1
         elif name not in BLOCKS or name in ("body", "html"):
             continue  # inline text belongs to its block
         elif closing:
+            hidden = ""  # an inline element ends with its block at the latest
             target = node
             while target is not root and target.name != name:
                 target = target.parent
@@ -113,7 +132,7 @@ def parse(page: str) -> tuple[Node, list[str]]:
             else:
                 close_block()
         else:
-            link = 0
+            link, hidden = 0, ""
             if node.name == "p" or node.name[0] == "h" and node.name[1:].isdigit():
                 node = close(node)
             elif name in SIBLINGS and node.name in SIBLINGS[name]:
@@ -121,8 +140,10 @@ def parse(page: str) -> tuple[Node, list[str]]:
             close_block()
             if name == "hr":
                 continue
+            # The header of an article holds its heading.
+            heading = name == "header" and any(x.name in ("article", "main") for x in ancestors(node))
             child = Node(name, node, len(blocks),
-                         node.dropped or name in DROPPED or furniture(attributes))
+                         node.dropped or name in DROPPED and not heading or furniture(attributes))
             node.children.append(child)
             node = child
     add(page[at:])
@@ -166,11 +187,15 @@ def main_text(page: str | None) -> str:
                    for x in best.parent.children)):
         best = best.parent
     holder = next((x for x in ancestors(best) if x.name == "article"), best)
+    skipped = []
+    if holder is root:  # text without an element of its own; lists of links are no part of it
+        skipped = [x for x in root.children if x.chars <= 2 * x.links]
     chosen = [holder]
     if holder.parent is root and holder.name not in ("article", "main"):
-        chosen = [x for x in root.children
-                  if x is holder or not x.dropped and x.density >= max(threshold, 1.0)]
-    return "\n\n".join(text for node in chosen for text in blocks[node.start:node.end])
+        chosen = [x for x in root.children if x is holder or not x.dropped and (
+            x.density >= max(threshold, 1.0) or x.name in PROSE and 2 * x.links < x.chars)]
+    left_out = {i for node in skipped for i in range(node.start, node.end)}
+    return "\n\n".join(blocks[i] for node in chosen for i in range(node.start, node.end) if i not in left_out)
 
 
 def ancestors(node: Node | None):

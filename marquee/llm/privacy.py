@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,8 @@ from marquee.llm.batches import map_rows, read
 KINDS = ("email", "ip", "card", "phone", "secret", "account", "identity")
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# A match starts at the first digit of a run, so long runs are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -35,7 +38,12 @@ WEAK = re.compile(
     r"|(?P<identity>(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))"
     r"|(?P<phone>(?<![0-9.+-])(?:\+?1[\x20.-])?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-]))"
     r"|(?P<card>(?<![0-9.-])(?:[0-9]{14,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9.-]))"
-    r"|(?P<secret>(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{12,512}={0,2}(?![A-Za-z0-9@]))")
+    r"|(?P<secret>(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+={0,2}(?![A-Za-z0-9@]))")
+# What follows a word for credentials is a candidate whatever it looks like.
+CREDENTIAL_STEMS = ("passw", "passphrase", "pwd", "token", "secret", "key", "credential")
+CREDENTIAL = re.compile(
+    r"(?:passw(?:or)?d|passphrase|pwd|token|secret|api[ _-]?key|credential)s?[\"']?\s*+(?:is\s|=|:)\s*+[\"']?"
+    r"(?P<secret>[^\s\"',;<>]+)", re.I)
 
 # Gazetteer: prefixes by which services mark their keys, and country codes of bank accounts.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "pk_live_",
@@ -80,10 +88,11 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     if not DIGIT.search(text):
         return spans
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             spans.append(("ip", *match.span()))
     for match in CARD.finditer(text):
-        if match.end() - match.start() >= 14:
+        if 14 <= match.end() - match.start() <= 37:  # 19 digits and the signs between them
             digits = re.sub(r"[^0-9]", "", match[0])
             if 14 <= len(digits) <= 19 and luhn(digits):
                 spans.append(("card", *match.span()))
@@ -94,34 +103,55 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Weak candidates outside the fixed spans as (kind, start, end), none overlapping another."""
+    found = []
+    lowered = text.lower()
+    if any(stem in lowered for stem in CREDENTIAL_STEMS):
+        for match in CREDENTIAL.finditer(text):
+            end = match.start("secret") + len(match["secret"].rstrip(".!?)"))
+            found.append(("secret", match.start("secret"), end))
+    if DIGIT.search(text):
+        found += [(match.lastgroup, *match.span()) for match in WEAK.finditer(text)]
+    starts, ends = [], []
+    for _, start, end in sorted(taken, key=lambda span: span[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    reach = 0
+    for kind, start, end in sorted(found, key=lambda span: span[1]):
+        after = bisect_right(ends, start)  # the first fixed span that ends behind the start
+        if reach <= start < end and (after == len(starts) or end <= starts[after]):
+            yield kind, start, end
+            reach = end
+
+
 def weak_spans(text: str, taken: list[tuple[str, int, int]]):
     """Candidates outside the fixed spans as (kind, start, end, features). The first four
     features are the votes of the pattern, gazetteer, context and character-mix labelers:
     1 for, -1 against, 0 no opinion."""
-    if not DIGIT.search(text):
-        return
-    for match in WEAK.finditer(text):
-        start, end = match.span()
-        if any(start < b and a < end for _, a, b in taken):
-            continue
-        kind, value = match.lastgroup, match[0]
+    for kind, start, end in candidates(text, taken):
+        value = text[start:end]
         context = int(bool(CONTEXT[kind].search(text[max(0, start - 40):start])))
         body = re.sub(r"[^0-9A-Za-z]", "", value)
         if kind == "secret":
-            pattern = bool(HEX.match(value)) and len(value) >= 16 or len(value) == 20 and value.isupper()
+            strong = bool(HEX.match(value)) and len(value) >= 16 or len(value) == 20 and value.isupper()
+            pattern = 2 * int(strong) - 1 if len(value) >= 12 else 0  # short ones may be passwords
             listed = int(value.startswith(KEY_PREFIXES))
-            mixed = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:])) >= 2
+            changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
+            mixed = changes >= (2 if len(value) >= 12 else 1)
         elif kind == "account":
-            pattern = int("".join(str(int(c, 36)) for c in body[4:] + body[:4])) % 97 == 1
+            pattern = 2 * int(int("".join(str(int(c, 36)) for c in body[4:] + body[:4])) % 97 == 1) - 1
             listed, mixed = 1 if value[:2] in ACCOUNT_COUNTRIES else -1, len(body) >= 15
         elif kind == "card":
-            pattern = luhn(body)
+            pattern = 2 * int(luhn(body)) - 1
             listed, mixed = 1 if body[0] in CARD_ISSUERS else -1, len(set(body)) >= 4
         else:
-            pattern = body.lstrip("1")[:1] > "1" if kind == "phone" else body[:3] not in ("000", "666")
+            pattern = 2 * int(body.lstrip("1")[:1] > "1" if kind == "phone" else body[:3] not in ("000", "666")) - 1
             listed, mixed = 0, len(set(body)) >= 4
-        yield kind, start, end, (2 * int(pattern) - 1, listed, context, 2 * int(mixed) - 1,
-                                 int(len(value) >= 24), int(value.isalnum()))
+        yield kind, start, end, (pattern, listed, context, 2 * int(mixed) - 1, int(len(value) >= 24), int(value.isalnum()))
 
 
 def estimate(counts: dict[tuple[int, ...], float], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -183,8 +213,9 @@ def fit_span_classifier(docs: DataFrame) -> dict[str, tuple[float, ...]]:
 
 
 def find_personal_data(docs: DataFrame, model: dict[str, tuple[float, ...]] | None = None) -> DataFrame:
-    """One row per document: `doc_id`, counts of the fixed kinds, a digest of the fixed spans
-    and all `spans` as kind:start:end in code points. Null and empty texts have no spans;
+    """One row per document: `doc_id`, counts of the fixed kinds, a digest of the fixed spans,
+    all `spans` as kind:start:end in code points, and their number `n_spans`. Texts of any length
+    are read whole, in about linear time. Null and empty texts have no spans;
     repeated documents give repeated rows; other columns are left out."""
     model = fit_span_classifier(docs) if model is None else model
 
@@ -197,12 +228,12 @@ def find_personal_data(docs: DataFrame, model: dict[str, tuple[float, ...]] | No
                         if kind in model and model[kind][0] + sum(
                             w * f for w, f in zip(model[kind][1:], features)) > 0]
                 yield (doc_id, *(found[kind] for kind in KINDS[:4]),
-                       hashlib.sha256(encode(fixed).encode()).hexdigest(), encode(fixed + weak))
+                       hashlib.sha256(encode(fixed).encode()).hexdigest(), encode(fixed + weak), len(fixed) + len(weak))
         return work
 
     return map_rows(docs.select("doc_id", "text"), make, {
         "doc_id": "bigint", "n_email": "bigint", "n_ip": "bigint", "n_card": "bigint",
-        "n_phone": "bigint", "base_sha256": "string", "spans": "string"})
+        "n_phone": "bigint", "base_sha256": "string", "spans": "string", "n_spans": "bigint"})
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:

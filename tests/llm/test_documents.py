@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -179,6 +180,50 @@ def test_weak_supervision_finds_credentials(spark):
     assert found[51].spans == "" and found[51].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def plain_spans(text):
+    """The four kinds by their plain patterns."""
+    out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    out += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+            if all(int(part) <= 255 for part in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in reversed(m[0]) if c.isdigit()]
+        if 14 <= len(digits) <= 19 and sum(d if i % 2 == 0 else (2 * d) // 10 + (2 * d) % 10 for i, d in enumerate(digits)) % 10 == 0:
+            out.append(("card", *m.span()))
+    out += [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+            if 10 <= sum(c.isdigit() for c in m[0]) <= 15]
+    return out
+
+
+def test_fixed_spans_equal_plain_patterns():
+    # Random text out of pieces of addresses and numbers, made up for the test.
+    rng, found = random.Random(12), 0
+    pieces = ["1", "25", "0", "255", "4111 1111", "1111-1111", ".", ".", "@", "a", "b.c", "-", " ", "+", "(", "+44 20 7946", "000"]
+    for _ in range(30000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        spans = privacy.fixed_spans(text)
+        assert sorted(spans) == sorted(plain_spans(text)), text
+        found += len(spans)
+    assert found > 3000
+
+
+@pytest.mark.parametrize("text", ["0" * 5000 + ".1.1.1", "7" * 1_000_000, "1." * 300_000, "+1 " * 300_000, "a@" * 300_000,
+                                  "password " * 100_000, "token: " + "x" * 1_000_000, "Ab1/" * 250_000])
+def test_long_runs_take_linear_time(text):
+    started = time.process_time()
+    fixed = privacy.fixed_spans(text)
+    list(privacy.weak_spans(text, fixed))
+    assert time.process_time() - started < 20
+
+
+def test_credentials_of_any_length_are_candidates():
+    # Made-up passwords and keys.
+    for value in ("hunter2", "x", "k7" * 300, "a" * 45 + "1b2c3"):
+        text = f"my password: {value}, ok"
+        assert [text[a:b] for _, a, b, _ in privacy.weak_spans(text, [])] == [value]
+    text = "mail a@b.org token=a@b.org"
+    assert not list(privacy.weak_spans(text, privacy.fixed_spans(text)))
+
+
 def test_fingerprints_of_edited_texts(spark, texts):
     found = sketches.compare_with_edits(frame(spark, texts)).collect()
     assert len(found) == len(texts)

@@ -23,6 +23,18 @@ paragraph of <b>text</b>.<p>And <a href=x>another</a><br>one.</article>
     ("<body><section><p>a b c</p></section><script>x('</p>')</script>", "a b c"),
     ("<p>cut off <b>her", "cut off her"),
     ("<!-- <p>no</p> --><p>yes", "yes"),
+    # Names that only contain a word for page furniture.
+    ("<article><p>first part</p><div class=share-price>up by two</div><div id='related-work'><p>others say</div>"
+     "<p class=\"search-engines\">they index</p></article>", "first part\n\nup by two\n\nothers say\n\nthey index"),
+    ("<article><header><h2>Chapter</h2></header><p>text of it</p></article><header>Site</header>", "Chapter\n\ntext of it"),
+    # An article directly below the body.
+    ("<body><h1>Title</h1><p>" + "A long paragraph. " * 20 + "</p><p>Short end.</p><ul><li><a href=x>More</a></ul>",
+     "Title\n\n" + ("A long paragraph. " * 20).strip() + "\n\nShort end."),
+    # Inline elements that are no part of the text.
+    ("<article><p>before <span class='advert'>buy <span>this</span> now</span>after <img class=ad> it</p>"
+     "<p><i class=comments>me too</i>end</article>", "before after it\n\nend"),
+    ("<article><p>open <span class=ad>buy</p><p>next</article>", "open\n\nnext"),
+    ("<article><p>x</p><div class='site-footer'>y</div><div class='cookie-notice box'>z</div></article>", "x"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
