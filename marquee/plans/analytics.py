@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import analytics, approx, catalogue, profile, quality
+from marquee.operators import analytics, approx, baskets, catalogue, history, profile, quality, search
 from marquee.session import fresh_dir
 from marquee.operators import tags as tag_ops
 from marquee.sources import tables
@@ -185,3 +185,19 @@ def approx_daily_distinct_users_job(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_tags(_t(spark, data_dir))
+
+
+def user_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.user_cohort_retention(_r(spark, data_dir))
+
+
+def movie_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the search index, then find the best movies for every text used as a tag."""
+    path = fresh_dir(spark, "search-index")
+    search.search_index(_m(spark, data_dir), _t(spark, data_dir)).write.parquet(path)
+    index = spark.read.schema("word string, movieId bigint, weight double").parquet(path)
+    return search.search(search.tag_texts(_t(spark, data_dir)), index)
+
+
+def movies_liked_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.movies_liked_together(tables.trait_ratings(spark, data_dir))
