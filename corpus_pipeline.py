@@ -24,27 +24,30 @@ def documents(df: DataFrame) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are predicted toxic."""
+    """Drop documents that are predicted toxic. Null and empty texts stay, as do repeated rows."""
     return documents(drop_toxic(docs, read(spark, data_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that recur in ten documents or more; documents stay, shorter if need be."""
+    """Drop lines that recur in ten documents or more; documents stay, shorter if need be.
+    A null text becomes an empty one; repeated rows count as separate documents."""
     return documents(drop_common_lines(docs))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word n-grams."""
+    """Keep one document of each group that shares four fifths of its five-word n-grams, that with
+    the smallest id. Rows that repeat an id and text stay once; texts without words all stay."""
     return documents(drop_overlapping(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Null and empty texts hold none and stay."""
     return documents(drop_leaks(docs, read(spark, data_dir, "benchmark")))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix the sources to their target weights."""
+    """Mix the sources to their target weights. Texts without words have no row in the mix; a null
+    source is one of its own."""
     return mix_sources(docs)
 
 
