@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import analytics, features, tags
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming import activity, changelog, ingest, online
+from marquee.streaming import activity, bursts, changelog, ingest, online, sessions
 from marquee.streaming import features as stream_features
 from marquee.store import kv
 
@@ -66,6 +66,80 @@ def test_daily_activity_stream_counts_late_rows(spark, tmp_path):
     _same(activity.current_daily_activity(spark, work), analytics.daily_rating_activity(df))
 
 
+def test_daily_activity_stream_never_reads_its_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 0)
+    work = str(tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(changelog.ChangeLog, "read_all", lambda self: pytest.fail("read the history"))
+        df = _run(spark, _ratings(seed=3), RATINGS, work, lambda s: activity.start_daily_activity(s, work))
+    _same(activity.current_daily_activity(spark, work), analytics.daily_rating_activity(df))
+
+
+def _sessions(rows):
+    """Sessions by a plain loop over each user's rows in order of time."""
+    by_user = {}
+    for user, movie, rating, ts in rows:
+        if user is not None and ts is not None:
+            by_user.setdefault(user, []).append((ts, movie, rating))
+    out = set()
+    for user, own in by_user.items():
+        own.sort(key=lambda r: r[0])
+        starts = [0] + [i for i in range(1, len(own)) if own[i][0] - own[i - 1][0] > 1800] + [len(own)]
+        for a, b in zip(starts, starts[1:]):
+            part = own[a:b]
+            rated = [r for _, _, r in part if r is not None and r == r]
+            out.add((user, part[0][0], part[-1][0], len(part), len({m for _, m, _ in part} - {None}),
+                     round(sum(rated) / len(rated), 9) if rated else None))
+    return out
+
+
+def test_session_stream_equals_a_plain_loop(spark, tmp_path):
+    rng = random.Random(11)
+    rows = [(rng.choice([1, 2, 3, None]), rng.choice([10, 11, 12, 13, None]), rng.choice([0.5, 4.0, float("nan"), None]),
+             rng.choice([rng.randint(-50_000, 400_000), None])) for _ in range(900)]
+    rows += rows[:30]
+    # Pauses of exactly the limit and one second more, across slots; a session of one moment.
+    rows += [(7, 1, 3.0, 1799), (7, 1, 4.0, 3599), (7, 2, None, 5400), (8, None, None, 0)]
+    work = str(tmp_path)
+    _run(spark, rows, RATINGS, work, lambda s: sessions.start_rating_sessions(s, work))
+    got = [tuple(r) for r in sessions.current_rating_sessions(spark, work).collect()]
+    assert len(got) == len(set(got))
+    assert {(*r[:5], None if r[5] is None else round(r[5], 9)) for r in got} == _sessions(rows)
+
+
+def test_late_row_joins_two_sessions(spark, tmp_path):
+    work = str(tmp_path)
+    for i, rows in enumerate([[(1, 5, 4.0, 1000), (1, 6, 2.0, 4000)], [(1, 5, 3.0, 2500)]]):
+        spark.createDataFrame(rows, RATINGS).write.parquet(f"{work}/landing/{i}")
+        stream = spark.readStream.schema(RATINGS).parquet(f"{work}/landing/*")
+        sessions.start_rating_sessions(stream, work).awaitTermination()
+        got = sorted(tuple(r) for r in sessions.current_rating_sessions(spark, work).collect())
+        assert got == [[(1, 1000, 1000, 1, 1, 4.0), (1, 4000, 4000, 1, 1, 2.0)], [(1, 1000, 4000, 3, 2, 3.0)]][i]
+
+
+def test_burst_alarms_are_raised_once(spark, tmp_path):
+    rng = random.Random(12)
+    day = 86400
+    rows = [(rng.randint(1, 6), rng.randint(1, 14), None, rng.randint(0, 5) * day + int(rng.gauss(0, 3000)))
+            for _ in range(900)]
+    rows += rows[:50]
+    rows += [(20, m, 1.0, day - 1 + (3599 if m == 9 else 0)) for m in range(10)]  # just within the hour, over midnight
+    rows += [(21, m, 1.0, day - 1 + (3600 if m == 9 else 0)) for m in range(10)]  # a second too long
+    rows += [(22, m % 9, 1.0, m) for m in range(40)] + [(None, m, 1.0, m) for m in range(12)]
+    rows += [(23, None, 1.0, 5), (23, 1, 1.0, None)]
+    want = set()
+    for user, _, _, start in rows:
+        if user and start is not None:
+            near = {m for u, m, _, ts in rows if u == user and ts is not None and start <= ts < start + 3600}
+            if len(near - {None}) >= 10:
+                want.add((user, start // day))
+    assert (20, 0) in want and not {u for u, _ in want} & {21, 22, 23}
+    work = str(tmp_path)
+    _run(spark, rows, RATINGS, work, lambda s: bursts.start_burst_alarms(s, work))
+    got = [(r.userId, r.n) for r in bursts.raised_alarms(spark, work).select("userId", F.unix_date("day").alias("n")).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_tag_count_stream(spark, tmp_path):
     # Made-up tag spellings differing in case, spacing and accent composition.
     spellings = ["Dark Comedy", "DARK  comedy ", "café", "café", "", "   ", None, "twist"]
