@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import analytics, approx, baskets, catalogue, history, profile, quality, search
+from marquee.operators import analytics, approx, baskets, catalogue, duplicates, history, profile, quality, search
 from marquee.session import fresh_dir
 from marquee.operators import tags as tag_ops
 from marquee.sources import tables
@@ -201,3 +201,7 @@ def movie_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_liked_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.movies_liked_together(tables.trait_ratings(spark, data_dir))
+
+
+def same_film_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicates.same_film_pairs(_m(spark, data_dir))
