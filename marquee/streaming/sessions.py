@@ -58,3 +58,16 @@ def current_rating_sessions(spark: SparkSession, work_dir: str) -> DataFrame:
         F.sum(F.when(once, F.col("n_rows"))).alias("n_rows"),
         F.count_distinct("movieId").alias("n_movies"),
         F.try_divide(F.sum(F.when(once, F.col("s"))), F.sum(F.when(once, F.col("n_rated")))).alias("avg_rating"))
+
+
+RATING_SESSIONS_SQL = f"""
+WITH paused AS (
+  SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) AS pause
+  FROM ratings WHERE userId IS NOT NULL AND timestamp IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (pause > {PAUSE}) OVER (PARTITION BY userId ORDER BY timestamp) AS session FROM paused
+)
+SELECT userId, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS n_rows,
+  count(DISTINCT movieId) AS n_movies, avg(rating) FILTER (NOT isnan(rating)) AS avg_rating
+FROM numbered GROUP BY userId, session
+"""

@@ -10,6 +10,7 @@ from marquee.sources.tables import SCHEMAS
 from marquee.streaming import activity, bursts, changelog, ingest, online, sessions
 from marquee.streaming import features as stream_features
 from marquee.store import kv
+from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 RATINGS = SCHEMAS["ratings"]
 
@@ -140,6 +141,16 @@ def test_burst_alarms_are_raised_once(spark, tmp_path):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_sessions_and_alarms_of_the_given_log(spark, odd, tmp_path):
+    """One pass over a whole log equals what the SQL statements say."""
+    stream = spark.readStream.schema(RATINGS).parquet(f"{odd}/ratings*.parquet")
+    work = str(tmp_path)
+    sessions.start_rating_sessions(stream, work).awaitTermination()
+    bursts.start_burst_alarms(stream, work).awaitTermination()
+    assert_same_rows(spark_rows(sessions.current_rating_sessions(spark, work)), duck_rows(odd, sessions.RATING_SESSIONS_SQL))
+    assert_same_rows(spark_rows(bursts.raised_alarms(spark, work)), duck_rows(odd, bursts.BURST_ALARMS_SQL))
+
+
 def test_tag_count_stream(spark, tmp_path):
     # Made-up tag spellings differing in case, spacing and accent composition.
     spellings = ["Dark Comedy", "DARK  comedy ", "café", "café", "", "   ", None, "twist"]
