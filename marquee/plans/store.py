@@ -107,10 +107,10 @@ def kv_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie feature rows as online records (key, JSON value); a movie id with
     several feature rows gets no record."""
     ratings, movies = tables.ratings(spark, data_dir), tables.movies(spark, data_dir)
-    mf = movie_features(ratings, movies)
-    single = mf.groupBy("movieId").count().where(F.col("count") == 1).select("movieId")
+    # A movie has one feature row for every time that the catalogue lists it.
+    repeated = movies.groupBy("movieId").count().where(F.col("count") > 1).select("movieId")
     return kv.encode_records(user_features(ratings), "user", "userId").unionByName(
-        kv.encode_records(mf.join(single, "movieId", "left_semi"), "movie", "movieId"))
+        kv.encode_records(movie_features(ratings, movies).join(repeated, "movieId", "left_anti"), "movie", "movieId"))
 
 
 def lookup_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
