@@ -68,16 +68,17 @@ def genre_walk_scores(log: DataFrame, movies: DataFrame, work_dir: str, onward:
     sizes = labelled.agg(F.max("n").alias("n"), *[F.sum(f"is_{i}").alias(f"is_{i}") for i in places]).first()
     present = [i for i in places if sizes[f"is_{i}"]]
     middle, radius = 1 - onward / 2, onward / 2
-    factor = radius / middle
-    # score: the solution so far; rest: what it leaves unexplained; move: its next change.
+    # score: the solution so far; rest: what it leaves unexplained; move: its next change. The
+    # iteration's factor is a column too, so that Spark compiles one pass and reuses it for all.
     start = {i: F.col(f"is_{i}") * ((1 - onward) / sizes[f"is_{i}"]) for i in present}
     state = written(labelled.select(
-        "movieId", *[c for i in present for c in (F.lit(0.0).alias(f"score_{i}"), start[i].alias(f"rest_{i}"),
+        "movieId", F.lit(radius / middle).alias("factor"), *[c for i in present for c in (F.lit(0.0).alias(f"score_{i}"), start[i].alias(f"rest_{i}"),
                                                  (start[i] / middle).alias(f"move_{i}"))]), "pass-0")
     moves = [f"move_{i}" for i in present]
     for number in range(1, passes(sizes["n"], onward, tolerance) + 1 if present else 0):
+        factor = F.col("factor")
         following = 1 / (2 * middle / radius - factor)
-        columns = []
+        columns = [following.alias("factor")]
         for i in present:
             move = F.col(f"move_{i}")
             rest = F.col(f"rest_{i}") - move + onward * F.col(f"next_move_{i}")
@@ -85,7 +86,6 @@ def genre_walk_scores(log: DataFrame, movies: DataFrame, work_dir: str, onward:
                         (following * factor * move + 2 * following / radius * rest).alias(f"move_{i}")]
         moved = _walk_on(links, state.select("movieId", *moves), moves)
         state = written(state.join(moved, "movieId").select("movieId", *columns), f"pass-{number}")
-        factor = following
     scores = [F.struct(F.lit(GENRES[i]).alias("genre"), F.greatest(F.col(f"score_{i}"), F.lit(0.0)).alias("score"))
               for i in present]
     none = F.array().cast("array<struct<genre:string,score:double>>")
