@@ -8,7 +8,9 @@ movie the user's, and every pair has a prediction.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,30 @@ def offsets(rows: DataFrame, column: str, left: Column) -> DataFrame:
     return rows.groupBy(column).agg((F.sum(left) / (F.count("*") + F.lit(PRIOR))).alias(f"{column}_offset"))
 
 
+@dataclass
+class PastModel:
+    mean: float
+    by_movie: DataFrame  # movieId, movieId_offset
+    by_user: DataFrame   # userId, userId_offset
+    als: ALSModel        # what the offsets leave to explain
+
+
+def learn(past: DataFrame) -> PastModel | None:
+    """Fit the model to rows whose ids fit in 32 bits; None if there are no rows."""
+    mean = past.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        return None
+    by_movie = offsets(past, "movieId", F.col("rating") - mean)
+    known = past.join(by_movie, "movieId")
+    by_user = offsets(known, "userId", F.col("rating") - mean - F.col("movieId_offset"))
+    left = (F.col("rating") - mean - F.col("movieId_offset") - F.col("userId_offset")).cast("float")
+    blocks = max(1, past.sparkSession.sparkContext.defaultParallelism)
+    als = ALS(rank=RANK, maxIter=ITERATIONS, regParam=REGULARIZATION, seed=SEED, userCol="userId", itemCol="movieId",
+              ratingCol="rating", coldStartStrategy="nan", numUserBlocks=blocks, numItemBlocks=blocks)
+    return PastModel(mean, by_movie, by_user, als.fit(
+        known.join(by_user, "userId").select("userId", "movieId", left.alias("rating"))))
+
+
 def predict_latest(ratings: DataFrame, seconds: int = TEST_SECONDS) -> DataFrame:
     """One row per rating of the last `seconds`: `userId`, `movieId`, `timestamp`, `rating` and
     `predicted`, which lies within the rating scale and depends on earlier rows only. Rows with a
@@ -58,21 +84,13 @@ def predict_latest(ratings: DataFrame, seconds: int = TEST_SECONDS) -> DataFrame
     rows = spark.read.schema(numbered.schema).parquet(path)
     past, latest = rows.where(~F.col("test")), rows.where("test")
     low, high = RATING_RANGE
-    mean = past.agg(F.avg("rating")).first()[0]
-    if mean is None:
+    model = learn(past)
+    if model is None:
         predicted = latest.withColumn("predicted", F.lit((low + high) / 2))
     else:
-        by_movie = offsets(past, "movieId", F.col("rating") - mean)
-        known = past.join(by_movie, "movieId")
-        by_user = offsets(known, "userId", F.col("rating") - mean - F.col("movieId_offset"))
-        left = (F.col("rating") - mean - F.col("movieId_offset") - F.col("userId_offset")).cast("float")
-        blocks = max(1, spark.sparkContext.defaultParallelism)
-        model = ALS(rank=RANK, maxIter=ITERATIONS, regParam=REGULARIZATION, seed=SEED, userCol="userId",
-                    itemCol="movieId", ratingCol="rating", coldStartStrategy="nan", numUserBlocks=blocks,
-                    numItemBlocks=blocks).fit(known.join(by_user, "userId").select("userId", "movieId", left.alias("rating")))
-        total = F.lit(mean) + sum((F.coalesce(F.nanvl(column, F.lit(0.0)), F.lit(0.0)) for column in (
+        total = F.lit(model.mean) + sum((F.coalesce(F.nanvl(column, F.lit(0.0)), F.lit(0.0)) for column in (
             F.col("movieId_offset"), F.col("userId_offset"), F.col("prediction").cast("double"))), F.lit(0.0))
-        predicted = (model.transform(latest).join(by_movie, "movieId", "left").join(by_user, "userId", "left")
+        predicted = (model.als.transform(latest).join(model.by_movie, "movieId", "left").join(model.by_user, "userId", "left")
                      .withColumn("predicted", F.least(F.greatest(total, F.lit(low)), F.lit(high))))
     named = restore_ids(restore_ids(predicted, "userId", users), "movieId", movies)
     return named.select("userId", "movieId", "timestamp", "rating", "predicted")
