@@ -139,7 +139,8 @@ def near_words(words: DataFrame) -> DataFrame:
     left = map_rows(words.select("word", "n"), probe, schema, 2000).select("word", "n", F.explode("keys").alias("key"))
     lists = map_rows(words.select("word", "n"), index, schema, 2000).select(
         F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("keys").alias("key"))
-    pairs = (left.join(lists, (left["key"] == lists["key"]) & (F.levenshtein("word", "near", 1) == 1))
+    # Every word has many grams: for the optimizer the lists look as small as the words, and it would broadcast them.
+    pairs = (left.join(lists.hint("merge"), (left["key"] == lists["key"]) & (F.levenshtein("word", "near", 1) == 1))
              .groupBy("word", "near").agg(F.first("n").alias("n"), F.first("near_n").alias("near_n")))
     # Words of one length find each other; a shorter one finds the longer for both.
     ways = [F.struct("word", "near", "near_n"),
@@ -164,7 +165,7 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.less")).alias("form_n")), "forms")
     roots = follow(formed.where("form is not null").select("word", F.col("form").alias("root")))
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -173,7 +174,7 @@ def follow(links: DataFrame) -> DataFrame:
     length of the way; counts at least double from a word to its form, so ways are short."""
     while True:
         upper = links.select(F.col("word").alias("root"), F.col("root").alias("upper"))
-        longer = keep(links.join(upper, "root", "left").select(
+        longer = keep(links.join(upper.hint("merge"), "root", "left").select(
             "word", F.coalesce("upper", "root").alias("root"), F.col("upper").isNotNull().alias("moved")), "roots")
         links = longer.select("word", "root")
         if longer.where("moved").isEmpty():

@@ -60,3 +60,11 @@ def test_long_chains_end_at_their_root(spark):
 def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("a b",)], "text string")
     assert spelling.spelling_variants(docs).count() == spelling.spelling_variants(docs.where("false")).count() == 0
+
+
+def test_lists_of_grams_are_not_broadcast(spark, capsys):
+    words = spark.createDataFrame([("letter", 5), ("latter", 3)], "word string, n long")
+    near = spelling.near_words(words)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in near.collect()} == {("letter", "latter", 3), ("latter", "letter", 5)}
