@@ -54,6 +54,18 @@ def test_search_equals_a_full_scan(spark):
     assert [r[3] for r in got] == pytest.approx([r[3] for r in want], abs=2e-6)
 
 
+def test_parts_of_movies_and_texts_give_the_same_answers(spark, monkeypatch):
+    tags = [(1, i % 30, f"{('dark', 'space', 'war')[i % 3]} tale {i % 7}", 1) for i in range(90)]
+    movies = spark.createDataFrame([(i, "The Tale", None) for i in range(30)], SCHEMAS["movies"])
+    tag_rows = spark.createDataFrame(tags, SCHEMAS["tags"])
+    texts, index = search.tag_texts(tag_rows), search.search_index(movies, tag_rows)
+    whole = sorted(map(tuple, search.search(texts, index).collect()))
+    monkeypatch.setattr(search, "INDEX_PART", 40)
+    monkeypatch.setattr(search, "TEXTS_PART", 5)
+    parted = search.search(texts, index)
+    assert sorted(map(tuple, parted.collect())) == whole and len(whole) == 210
+
+
 def test_rules_equal_direct_counts(spark):
     rng = random.Random(4)
     rows = [(u, m, rng.choice((3.0, 4.0, 5.0)), 1) for u in range(40) for m in range(6) if rng.random() < 0.8]
