@@ -1,8 +1,9 @@
 """Sittings of each user over a rating stream: runs of ratings with no long pause.
 
 Time is cut into slots as long as the longest pause allowed. All of a user's rows in one slot
-belong to the same session, so a slot can be summed by itself and the stream's state is one row
-per user and slot, whatever order the rows come in. Reading the sessions chains neighboring slots.
+belong to the same session, so a slot can be summed by itself, whatever order the rows come in. A
+micro-batch only logs what it adds to its slots, so its cost does not depend on the history.
+Reading the sessions merges each slot's additions and chains neighboring slots.
 A late row that closes a gap joins the sessions on both sides the next time they are read.
 """
 
@@ -20,21 +21,27 @@ PAUSE = 1800
 
 
 def _slots(spark: SparkSession, work_dir: str) -> ChangeLog:
-    return ChangeLog(spark, f"{work_dir}/session_slots", ["userId", "slot"])
+    sums = {name: F.sum(name) for name in ("n_rows", "n_rated", "s")}
+    return ChangeLog(spark, f"{work_dir}/slot_additions", ["userId", "slot"], merged={
+        "first_ts": F.min("first_ts"), "last_ts": F.max("last_ts"), **sums,
+        "movies": F.array_distinct(F.flatten(F.collect_list("movies")))})
 
 
 def start_rating_sessions(ratings_stream: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each user's slots current. Rows without a user or a timestamp are left out."""
-    slots = (
+    rows = (
         ratings_stream.where(F.col("userId").isNotNull() & F.col("timestamp").isNotNull())
         .select("userId", floor_div(F.col("timestamp"), PAUSE).alias("slot"), "timestamp", "movieId",
-                usable_rating("rating").alias("rating"))
-        .groupBy("userId", "slot").agg(
+                usable_rating("rating").alias("rating")))
+
+    def added(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy("userId", "slot").agg(
             F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
             F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.sum("rating").alias("s"),
             F.collect_set("movieId").alias("movies"))
-    )
-    return start_logged(slots, _slots(ratings_stream.sparkSession, work_dir), f"{work_dir}/checkpoint/sessions", trigger)
+
+    return start_logged(rows, _slots(ratings_stream.sparkSession, work_dir), f"{work_dir}/checkpoint/sessions", trigger,
+                        mode="append", prepare=added)
 
 
 def current_rating_sessions(spark: SparkSession, work_dir: str) -> DataFrame:
