@@ -141,6 +141,14 @@ def test_burst_alarms_are_raised_once(spark, tmp_path):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_sessions_and_alarms_keep_no_rows_in_memory(spark, tmp_path):
+    spark.createDataFrame([(1, 10, 3.0, 50)], RATINGS).write.parquet(f"{tmp_path}/landing")
+    for start in (sessions.start_rating_sessions, bursts.start_burst_alarms):
+        query = start(spark.readStream.schema(RATINGS).parquet(f"{tmp_path}/landing"), str(tmp_path))
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == 1 and not query.lastProgress["stateOperators"]
+
+
 def test_sessions_and_alarms_of_the_given_log(spark, odd, tmp_path):
     """One pass over a whole log equals what the SQL statements say."""
     stream = spark.readStream.schema(RATINGS).parquet(f"{odd}/ratings*.parquet")
