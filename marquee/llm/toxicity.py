@@ -15,13 +15,13 @@ import re
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import keep, map_rows, read, text_function
+from marquee.llm.batches import keep, map_rows, read, sieve, text_function
 
-# Labelled documents that training may use.
-TRAINING_DOCUMENTS = 30000
 # Words and beginnings that the classifier may weigh, and how clearly each must tell the classes apart.
 FEATURES = 4000
 SIGNIFICANCE = 4.0
@@ -206,12 +206,12 @@ def held_out() -> F.Column:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, int], dict[str, int], np.ndarray]:
-    """Language model, feature numbers, counts of common words and weights (the last one is the bias). Trains on at
-    most `TRAINING_DOCUMENTS` labelled documents, picked by a hash of the id."""
+    """Language model, feature numbers, counts of common words and weights (the last one is the bias). Trains on all
+    labelled documents that are not held out."""
     language = count_trigrams(docs)
-    chosen = (labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    sample = keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
+    known = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = keep(sieve(docs.select("doc_id", "text"), "doc_id", known.select("doc_id")).join(known, "doc_id")
+                    .select("text", "toxic"), "toxicity-labelled")
 
     def count():
         reader = Reader(language)
@@ -222,10 +222,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
                     yield feature, label
         return work
 
-    total, positive = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    total, positive = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (positive + 0.5) / (total + 1)
     expected = F.col("n") * share
-    counted = keep(map_rows(sample.select("text", "toxic"), count, {"feature": "string", "toxic": "int"})
+    counted = keep(map_rows(labelled, count, {"feature": "string", "toxic": "int"})
                    .groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3"),
                    "toxicity-features")
     ranked = (counted.withColumn("z", F.abs(F.col("toxic") - expected) / F.sqrt(expected * (1 - share)))
@@ -242,29 +242,20 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
                 yield sorted(reader.text(text or "")), label
         return work
 
-    rows = (map_rows(sample.select("text", "toxic"), encode, {"found": "array<int>", "toxic": "int"})
-            .groupBy("found", "toxic").agg(F.count("*").alias("n")).collect())
-    return language, wanted, common, train(sorted((r.found, r.toxic, r.n) for r in rows), len(wanted))
-
-
-def train(rows: list[tuple[list[int], int, int]], size: int, steps: int = 400) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression over present features, by Adam."""
-    weights = np.zeros(size + 1)
-    if not rows:
-        weights[-1] = -3.0
-        return weights
-    where = np.concatenate([[*found, size] for found, _, _ in rows]).astype(np.int64)
-    row = np.repeat(np.arange(len(rows)), [len(found) + 1 for found, _, _ in rows])
-    y = np.array([label for _, label, _ in rows], float)
-    n = np.array([count for _, _, count in rows], float)
-    first, second = np.zeros(size + 1), np.zeros(size + 1)
-    for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[where], len(rows)), -30, 30)))
-        slope = np.bincount(where, ((p - y) * n)[row], size + 1) / n.sum() + 1e-4 * weights
-        first += 0.1 * (slope - first)
-        second += 0.01 * (slope ** 2 - second)
-        weights -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return weights
+    if not wanted:  # nothing tells the classes apart
+        return language, wanted, common, np.array([math.log(share / (1 - share)) if total else -3.0])
+    rows = (map_rows(labelled, encode, {"found": "array<int>", "toxic": "int"})
+            .groupBy("found", "toxic").agg(F.count("*").alias("n")))
+    return language, wanted, common, train(keep(rows, "toxicity-encoded"), len(wanted))
+
+
+def train(rows: DataFrame, size: int) -> np.ndarray:
+    """Weights of a ridge-penalised logistic regression over present features. `rows` has the numbers
+    of the features `found`, `toxic` and how often these occur together, `n`."""
+    present = F.udf(lambda found: Vectors.sparse(size, found, [1.0] * len(found)), VectorUDT())
+    model = LogisticRegression(labelCol="toxic", weightCol="n", regParam=1e-4, standardization=False).fit(
+        rows.select(present("found").alias("features"), "toxic", "n"))
+    return np.append(model.coefficients.toArray(), model.intercept)
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[..., Column]:

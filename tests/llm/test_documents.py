@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import language, leaks, lines, mixing, overlap, privacy, sketches, toxicity
 
@@ -319,3 +320,11 @@ def test_toxicity_of_stretched_words_of_any_length(spark):
     assert [found[i] for i in range(1000, 1006)] == [1, 1, 1, 0, 0, 0]
     kept = toxicity.drop_toxic(frame(spark, docs), labels)
     assert kept.count() == 300 and kept.columns == frame(spark, docs).columns
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    ids = spark.range(44000).withColumnRenamed("id", "doc_id")
+    labels = ids.withColumn("toxic", (F.col("doc_id") % 3 == 0).cast("int"))
+    docs = ids.withColumn("text", F.when(F.col("doc_id") % 3 == 0, "utter rubbish").otherwise("utter delight"))
+    _, _, words, _ = toxicity.fit_toxicity_model(docs, labels)
+    assert words["utter"] == labels.where(~toxicity.held_out()).count() > 32000
