@@ -180,7 +180,7 @@ class Reader:
             number = self.wanted.get
             found = tuple(i for word in words for i in (
                 number(word), *(number(f"{word[:n]}-") for n in STEMS if len(word) > n)) if i is not None)
-        if len(self.seen) >= 300_000:
+        if len(self.seen) >= 100_000:
             self.seen.clear()
         self.seen[token] = found
         return found
