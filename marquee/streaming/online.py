@@ -30,22 +30,27 @@ def start_online_user_upsert(ratings_stream: DataFrame, work_dir: str, seed: Dat
     records_log = ChangeLog(spark, f"{work_dir}/online_records", ["key"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state = state_log.latest(["userId"])
-        new_latest = state.agg(F.max("last_ts")).scalar()
+        # Reading the batch itself again would run its aggregation again.
+        changed = state_log.read_all().where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        old_latest = None
         if progress.exists():
-            old_latest = progress.read_all().where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("latest")).scalar()
-        else:
-            old_latest = F.lit(None).cast("bigint")
-        touched = batch.where(F.col("userId").isNotNull()).select("userId").withColumn("_touched", F.lit(True))
-        days = whole_days(new_latest, F.col("last_ts"))
-        rows = state.where(F.col("userId").isNotNull()).join(touched, "userId", "left").where(
-            F.col("_touched").isNotNull() | old_latest.isNull()
-            | ~days.eqNullSafe(whole_days(old_latest, F.col("last_ts"))))
+            old_latest = progress.read_all().where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("latest")).first()[0]
+        times = [t for t in (old_latest, changed.agg(F.max("last_ts")).first()[0]) if t is not None]
+        new_latest = max(times, default=None)
+        latest = F.lit(new_latest).cast("bigint")
+        days = whole_days(latest, F.col("last_ts"))
+        rows = changed
+        if new_latest != old_latest:
+            touched = changed.select("userId", F.lit(True).alias("_touched"))
+            before = whole_days(F.lit(old_latest).cast("bigint"), F.col("last_ts"))
+            rows = state_log.latest(["userId"]).join(touched, "userId", "left").where(
+                F.col("_touched").isNotNull() | ~days.eqNullSafe(before))
+        rows = rows.where(F.col("userId").isNotNull())
         features = rows.select(
             "userId", "avg_rating_given", F.coalesce("_std", F.lit(0.0)).alias("rating_std"), "total_ratings",
             days.alias("days_since_last_rating"), whole_days("last_ts", "first_ts").alias("activity_span_days"))
         records_log.write(encode_records(features, "user", "userId"), batch_id)
-        progress.write(state.agg(F.max("last_ts").alias("latest")), batch_id)
+        progress.write(spark.range(1).select(latest.alias("latest")), batch_id)
 
     return start_user_features(ratings_stream, work_dir, trigger, on_batch)
 

@@ -169,6 +169,20 @@ def test_tag_count_stream(spark, tmp_path):
     _same(activity.current_tag_counts(spark, work), tags.tag_counts_per_movie(df))
 
 
+def test_online_upsert_reads_every_rating_once(spark, tmp_path):
+    rows, read = _ratings(seed=6, n=60), spark.sparkContext.accumulator(0)
+
+    def counted(rating):
+        read.add(1)
+        return rating
+
+    counted = F.udf(counted, "double").asNondeterministic()
+    seed = spark.createDataFrame([], "key string, value string")
+    _run(spark, rows, RATINGS, str(tmp_path), lambda s: online.start_online_user_upsert(
+        s.withColumn("rating", counted("rating")), str(tmp_path), seed))
+    assert read.value == len(rows)
+
+
 def test_online_upsert_stream_equals_rebuild(spark, tmp_path):
     work = str(tmp_path)
     seed = spark.createDataFrame([("user:1", "{}"), ("user:77", '{"userId": 77.0}'), ("movie:10", "{}"),
