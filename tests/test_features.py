@@ -1,7 +1,8 @@
 import pytest
 
-from marquee.operators import features
+from marquee.operators import features, history
 from marquee.plans import features as jobs
+from marquee.sources.tables import SCHEMAS
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 
@@ -85,3 +86,16 @@ def test_titles_and_genres(spark):
     assert sum(rows[4][c] for c in features.MOVIE_FEATURE_COLUMNS[6:]) == 0
     assert rows[5].genre_western == 1 and rows[5].genre_war == 0
     assert rows[7].genre_drama == 1
+
+
+def test_training_rows_are_cleaned_once(spark, tmp_path):
+    spark.createDataFrame([(1, 5, 3.0, 10), (1, 6, 4.0, 10), (2, 5, 1.0, 20), (1, 5, 5.0, 90000), (1, 9, 2.0, 5)], SCHEMAS["ratings"]).write.parquet(
+        f"{tmp_path}/ratings")
+    log = spark.read.parquet(f"{tmp_path}/ratings")
+    movies = spark.createDataFrame([(5, "A", "Drama"), (6, "B", "Drama")], SCHEMAS["movies"])
+    rows = history.point_in_time_training_set(log, movies)
+    assert not set(rows.inputFiles()) & set(log.inputFiles())
+    got = {(r.userId, r.movieId, r.timestamp): (r.avg_rating_given, r.user_total_ratings, r.avg_rating_received, r.movie_total_ratings)
+           for r in rows.collect()}
+    assert got == {(1, 5, 10): (None, 0, None, 0), (1, 6, 10): (None, 0, None, 0), (2, 5, 20): (None, 0, 3.0, 1),
+                   (1, 5, 90000): (3.5, 2, 2.0, 2)}
