@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import backtest
-from marquee.operators.ids import number_ids
+from marquee.operators.ids import number_ids, numbered_log
 from marquee.plans import models
 from marquee.sources import tables
 
@@ -57,3 +57,10 @@ def test_ids_beyond_32_bits_train_and_recommend(spark, data_root):
     best = models.recommend_to_all(big).collect()
     rated = {(r.userId, r.movieId) for r in big.collect()}
     assert best and not rated & {(r.userId, r.movieId) for r in best}
+
+
+def test_numbered_log_is_joined_once(spark):
+    log = spark.createDataFrame([(1 << 40, 5, 3.0), (7, 1 << 50, 4.0), (7, 5, 1.0)], "userId bigint, movieId bigint, rating double")
+    numbered, users, movies = numbered_log(log)
+    assert "Join" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.userId, r.movieId, r.rating) for r in numbered.collect()} == {(1, 0, 3.0), (0, 1, 4.0), (0, 0, 1.0)}
