@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marquee.operators.levels import best_cut, rating_level_shifts
+from marquee.operators import levels
+from marquee.operators.levels import best_cut, best_cuts, rating_level_shifts
 
 
 def _every_cut(days, price):
@@ -40,6 +41,20 @@ def test_best_cut_equals_exhaustive_search(price):
         assert best_cut(counts, sums, float(price)) == _every_cut(days, price)
 
 
+def test_movies_are_cut_side_by_side(monkeypatch):
+    rng = np.random.default_rng(5)
+    counts = [rng.integers(1, 4, days) for days in (1, 40, 7, 40, 23, 2, 90)]
+    sums = [n * rng.choice([1.0, 4.0, 4.5], len(n)) for n in counts]
+    alone = [best_cut(n, s, 10.0) for n, s in zip(counts, sums)]
+    calls, cut = [], levels._cut_together
+    monkeypatch.setattr(levels, "_cut_together", lambda *args: (calls.append(len(args[0])), cut(*args))[1])
+    assert best_cuts(counts, sums, 10.0) == alone
+    assert calls == [7]
+    monkeypatch.setattr(levels, "DAYS_AT_ONCE", 90)
+    assert best_cuts(counts, sums, 10.0) == alone
+    assert max(map(len, alone)) > 1
+
+
 def test_planted_shift_is_found(spark):
     rng = random.Random(4)
     day = 86400
