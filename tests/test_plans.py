@@ -43,3 +43,15 @@ def test_results_do_not_depend_on_time_zone_or_row_order(spark, odd):
         assert_same_rows(spark_rows(days), map(tuple, expected_days))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_sets_liked_together_are_looked_for_once(spark, capsys):
+    from marquee.operators.baskets import movies_liked_together
+
+    ratings = spark.createDataFrame([(u, m, 5.0) for u in range(30) for m in (1, 2, 10)], "userId bigint, movieId bigint, rating double")
+    rules = movies_liked_together(ratings)
+    capsys.readouterr()
+    rules.explain()
+    # The finished sets are read from a table, not from the search.
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert {(r.antecedent, r.consequent, r.n_users) for r in rules.collect()} >= {("1|2", 10, 30), ("10", 1, 30)}
