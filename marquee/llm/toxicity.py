@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 import numpy as np
@@ -210,23 +211,25 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
     labelled documents that are not held out."""
     language = count_trigrams(docs)
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = keep(sieve(docs.select("doc_id", "text"), "doc_id", known.select("doc_id")).join(known, "doc_id")
-                    .select("text", "toxic"), "toxicity-labelled")
+    # There are labels for a share of all documents, so they are never broadcast.
+    labelled = keep(sieve(docs.select("doc_id", "text"), "doc_id", known.select("doc_id"))
+                    .join(known.hint("merge"), "doc_id").select("text", "toxic"), "toxicity-labelled")
 
     def count():
         reader = Reader(language)
 
         def work(texts, toxic):
+            counts: defaultdict[int, Counter] = defaultdict(Counter)
             for text, label in zip(texts, toxic):
-                for feature in reader.text(text or ""):
-                    yield feature, label
+                counts[label].update(reader.text(text or ""))
+            yield from ((feature, n, n * label) for label, own in counts.items() for feature, n in own.items())
         return work
 
     total, positive = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (positive + 0.5) / (total + 1)
     expected = F.col("n") * share
-    counted = keep(map_rows(labelled, count, {"feature": "string", "toxic": "int"})
-                   .groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3"),
+    counted = keep(map_rows(labelled, count, {"feature": "string", "n": "bigint", "toxic": "bigint"}, 2000)
+                   .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3"),
                    "toxicity-features")
     ranked = (counted.withColumn("z", F.abs(F.col("toxic") - expected) / F.sqrt(expected * (1 - share)))
               .where(F.col("z") >= SIGNIFICANCE).orderBy(F.desc("z"), "feature").limit(FEATURES)).collect()
