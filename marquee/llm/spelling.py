@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import keep, map_rows
 
-RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 MIN_LETTERS = 5
 MIN_COUNT = 3
 SHORTEST, LONGEST = 2, 6
@@ -38,13 +38,13 @@ def count_words(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Every `word` of at least `MIN_LETTERS` letters that occurs `min_count` times or more, with
     its number `n` of occurrences in all texts."""
     def make():
-        run = re.compile(RUN)
+        run = re.compile(f"{LETTER}{{{MIN_LETTERS},}}")  # shorter runs are passed over
 
         def work(texts):
             counts: Counter = Counter()
             for text in texts:
                 counts.update(run.findall(lower(text)) if text else ())
-            yield from (item for item in counts.items() if len(item[0]) >= MIN_LETTERS)
+            yield from counts.items()
         return work
 
     return (map_rows(docs.select("text"), make, {"word": "string", "n": "bigint"}, 2000)
