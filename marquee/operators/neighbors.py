@@ -10,6 +10,9 @@ thus cost more visits, not wrong results. Equal vectors are indexed once, with a
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.executor import ship_by_value
+from marquee.session import fresh_dir
 
 NEIGHBORS = 10
 # Numbers in the sample that centres are fitted to; it fits in the driver's memory.
@@ -27,8 +31,10 @@ PER_CENTRE = 8
 # Vectors that are compared with all others to choose the number of visits.
 JUDGES = 256
 RECALL = 0.97
-# Vectors of a cell, and searches in it, that one task compares.
-PART = 16384
+# Vectors, and searches among them, that one task compares at most. One of more than `WIDTH` numbers
+# counts as several.
+PART = 1 << 17
+WIDTH = 64
 CHUNK = 512
 
 CENTRES = "cell int, held bigint, visits int, centre array<double>"
@@ -93,19 +99,36 @@ def own_cell(centres: Centres) -> Column:
     return F.pandas_udf(run, "int")("unit")
 
 
-def visited_cells(centres: Centres, visits: int, held: dict[int, int]) -> Column:
-    """The `visits` cells nearest to the column `unit`, and more where these hold too few vectors
-    for a whole list. `held` is the number of ids in each cell."""
-    def run(units: pd.Series) -> pd.Series:
-        out = []
-        for cells in cells_by_nearness(units.tolist(), centres):
-            count, total = 0, 0
-            while count < len(cells) and (count < visits or total <= NEIGHBORS):
-                total += held.get(int(cells[count]), 0)
-                count += 1
-            out.append(cells[:count])
-        return pd.Series(out, dtype=object)
-    return F.pandas_udf(run, "array<int>")("unit")
+@dataclass
+class Cells:
+    """What a search knows of an index: its centres, the number of cells to visit, and of ids in each."""
+    centres: Centres
+    visits: int
+    held: dict[int, int]
+
+    def visited(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cells for vectors of one length, and a row for each vector that is true for the `visits`
+        nearest cells, and for more where these hold too few vectors for a whole list."""
+        length = units.shape[1]
+        if length not in self.centres:
+            return np.array([-length]), np.ones((len(units), 1), dtype=bool)
+        first, middle = self.centres[length]
+        cells = np.arange(first, first + len(middle))
+        order = np.argsort(-(units @ middle.T), axis=1, kind="stable")
+        total = np.cumsum(np.array([self.held.get(int(cell), 0) for cell in cells])[order], axis=1)
+        count = np.maximum(self.visits, (total <= NEIGHBORS).sum(axis=1) + 1)
+        chosen = np.zeros(order.shape, dtype=bool)
+        np.put_along_axis(chosen, order, np.arange(len(cells)) < count[:, None], axis=1)
+        return cells, chosen
+
+
+def by_length(units: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and vectors of at most `CHUNK` vectors of one length at a time."""
+    lengths = units.map(len).to_numpy()
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        for i in range(0, len(places), CHUNK):
+            yield places[i:i + CHUNK], np.stack(units.iloc[places[i:i + CHUNK]].tolist())
 
 
 def visits_needed(spark: SparkSession, path: str, judges: list[np.ndarray], centres: Centres) -> int:
@@ -157,54 +180,98 @@ def build_index(vectors: DataFrame, path: str) -> None:
     spark.createDataFrame(rows, CENTRES).write.parquet(f"{path}/centres")
 
 
-def load_centres(spark: SparkSession, path: str) -> tuple[Centres, int, dict[int, int]]:
-    """The centres of an index, the number of cells that a search visits, and the ids in each cell."""
+def load_cells(spark: SparkSession, path: str) -> Cells:
     rows = spark.read.schema(CENTRES).parquet(f"{path}/centres").toPandas()
     rows = rows.sort_values("cell")
     centres = {int(length): (int(part["cell"].iloc[0]), np.stack(part["centre"].tolist()))
                for length, part in rows.groupby(rows["centre"].map(len))}
-    return centres, int(rows["visits"].max()) if len(rows) else 1, dict(zip(rows["cell"].tolist(), rows["held"].tolist()))
+    return Cells(centres, int(rows["visits"].max()) if len(rows) else 1, dict(zip(rows["cell"].tolist(), rows["held"].tolist())))
+
+
+def best_of_part(index: Cells):
+    """Kernel for searches and a part of the index: the nearest vectors in the cells that each search visits."""
+    def compare(searches: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"search": [], "similarity": [], "ids": []})]
+        if searches.empty or vectors.empty:
+            return out[0]
+        ids, names, k = vectors["ids"].to_numpy(), searches["search"].to_numpy(), NEIGHBORS + 1
+        held = {cell: (places, np.stack(vectors["unit"].iloc[places].tolist()))
+                for cell, places in vectors.groupby("cell").indices.items()}
+        for rows, units in by_length(searches["unit"]):
+            best, found = np.full((len(rows), k), -np.inf), np.zeros((len(rows), k), dtype=int)
+            cells, chosen = index.visited(units)
+            for at in np.flatnonzero(chosen.any(axis=0) & np.isin(cells, list(held))):
+                places, others = held[int(cells[at])]
+                own = np.flatnonzero(chosen[:, at])
+                scores = units[own] @ others.T
+                better = scores.max(axis=1) > best[own].min(axis=1)
+                own, scores = own[better], np.hstack([best[own[better]], scores[better]])
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                found[own] = np.where(top < k, np.take_along_axis(found[own], np.minimum(top, k - 1), 1), places[np.maximum(top - k, 0)])
+                best[own] = np.take_along_axis(scores, top, 1)
+            row, place = np.nonzero(np.isfinite(best))
+            out.append(pd.DataFrame({"search": names[rows[row]], "similarity": best[row, place], "ids": ids[found[row, place]]}))
+        return pd.concat(out[1:])
+    return compare
+
+
+def visited_parts(index: Cells, parts: dict[int, tuple[int, int]]) -> Column:
+    """The parts of the index in which the column `unit` visits a cell. `parts` has the first and the
+    last part of each cell."""
+    count = max((last for _, last in parts.values()), default=0) + 1
 
+    def run(units: pd.Series) -> pd.Series:
+        out: list = [None] * len(units)
+        for rows, vectors in by_length(units):
+            cells, chosen = index.visited(vectors)
+            ends = np.array([parts.get(int(cell), (0, -1)) for cell in cells])
+            inside = (ends[:, :1] <= np.arange(count)) & (np.arange(count) <= ends[:, 1:])
+            for row, reached in zip(rows, chosen.astype(np.float32) @ inside.astype(np.float32) > 0):
+                out[row] = np.flatnonzero(reached)
+        return pd.Series(out, dtype=object)
+    return F.pandas_udf(run, "array<int>")("unit")
 
-def best_of_part(searches: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-    """The nearest of the vectors for each search."""
-    if searches.empty or vectors.empty:
-        return pd.DataFrame(columns=["search", "similarity", "ids"])
-    held, k, out = np.stack(vectors["unit"].tolist()), min(NEIGHBORS + 1, len(vectors)), []
-    ids = vectors["ids"].to_numpy()
-    for start in range(0, len(searches), CHUNK):
-        part = searches.iloc[start:start + CHUNK]
-        scores = np.stack(part["unit"].tolist()) @ held.T
-        best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-        out.append(pd.DataFrame({"search": np.repeat(part["search"].to_numpy(), k), "ids": ids[best].ravel(),
-                                 "similarity": np.take_along_axis(scores, best, 1).ravel()}))
-    return pd.concat(out)[["search", "similarity", "ids"]]
+
+def compare_parts(searches: DataFrame, indexed: DataFrame, index: Cells) -> DataFrame:
+    """The nearest vectors of each `search` in every part of the index: `search`, `similarity`, `ids`.
+
+    Cells are packed into parts of `PART` vectors, large cells into several, and a search is sent
+    once to each part where it visits a cell, however many cells these are."""
+    def visit(batches):
+        for batch in batches:
+            for _, units in by_length(batch["unit"]):
+                cells, chosen = index.visited(units)
+                yield pd.DataFrame({"cell": cells[chosen.any(axis=0)]})
+
+    spark, weight = searches.sparkSession, F.ceil(F.size("unit") / WIDTH)
+    visited = searches.select("unit").mapInPandas(visit, "cell int").distinct()
+    sizes = indexed.groupBy("cell").agg(F.sum(weight).alias("size")).join(visited, "cell").orderBy("cell").collect()
+    starts = [0, *accumulate(row["size"] for row in sizes)]
+    parts = {row["cell"]: (start // PART, (start + row["size"] - 1) // PART) for row, start in zip(sizes, starts)}
+    packed = spark.createDataFrame([(row["cell"], start, row["size"]) for row, start in zip(sizes, starts)], "cell int, start bigint, size bigint")
+    # Searches are dealt into slices, each of which meets every part: enough to fit, and to keep all cores busy.
+    wanted = searches.agg(F.count("*").alias("n"), F.coalesce(F.sum(weight), F.lit(0)).alias("size")).first()
+    busy = math.ceil(2 * spark.sparkContext.defaultParallelism * PART / max(starts[-1], PART))
+    slices = max(1, math.ceil(wanted["size"] / PART), min(busy, wanted["n"] // CHUNK))
+    left = searches.select("search", "unit", F.explode(visited_parts(index, parts)).alias("part"),
+                           F.pmod(F.xxhash64("search"), F.lit(slices)).cast("int").alias("slice"))
+    part = F.floor((F.col("start") + F.pmod(F.xxhash64("key"), "size")) / PART).cast("int")
+    right = indexed.join(F.broadcast(packed), "cell").select(
+        "cell", "unit", "ids", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    return (left.groupBy("part", "slice").cogroup(right.groupBy("part", "slice"))
+            .applyInPandas(best_of_part(index), "search bigint, similarity double, ids array<bigint>"))
 
 
 def look_up(vectors: DataFrame, path: str) -> DataFrame:
     """The nearest indexed vectors of each row of `unit_vectors`: `vec_id`, `rank`, `neighbor_id` and
     `similarity`. A vector with the id of the row is left out. Equal rows are searched once."""
     spark = vectors.sparkSession
-    centres, visits, held = load_centres(spark, path)
-    indexed = spark.read.schema(VECTORS).parquet(f"{path}/vectors")
     vectors = vectors.dropDuplicates(["id"])
-    searches = vectors.groupBy("key").agg(F.min("id").alias("search"), F.first("unit").alias("unit")).select(
-        "search", "unit", F.explode(visited_cells(centres, visits, held)).alias("cell"))
-    # Large cells are dealt over tasks, and so are the searches in them. Both sides need equal types
-    # of keys, or their groups would not meet.
-    parts = indexed.groupBy("cell").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    slices = searches.groupBy("cell").agg(F.ceil(F.count("*") / PART).cast("int").alias("slices"))
-    plan = parts.join(slices, "cell")
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    left = searches.join(plan, "cell").withColumn("slice", F.pmod(F.xxhash64("search"), "slices").cast("int")).withColumn("part", every("parts"))
-    right = indexed.join(plan, "cell").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).withColumn("slice", every("slices"))
-    place = ("cell", "part", "slice")
-    near = (left.select(*place, "search", "unit").groupBy(*place)
-            .cogroup(right.select(*place, "unit", "ids").groupBy(*place))
-            .applyInPandas(best_of_part, "search bigint, similarity double, ids array<bigint>"))
+    # Planning reads the searches too, so they are written once.
+    written = fresh_dir(spark, "vector-searches")
+    vectors.groupBy("key").agg(F.min("id").alias("search"), F.first("unit").alias("unit")).select("search", "unit").write.parquet(written)
+    searches = spark.read.schema("search bigint, unit array<double>").parquet(written)
+    near = compare_parts(searches, spark.read.schema(VECTORS).parquet(f"{path}/vectors"), load_cells(spark, path))
     order = Window.partitionBy("search").orderBy(F.desc("similarity"))
     near = (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBORS + 1)
             .groupBy("search").agg(F.sort_array(F.collect_list(F.struct("similarity", "ids")), False).alias("near"))

@@ -58,3 +58,17 @@ def test_copies_lengths_and_unusable_vectors(spark, monkeypatch):
     _, found = searched(spark, frame)
     assert right_share(rows, found) >= 0.9
     assert searched(spark, frame.where("vec_id >= 1000"))[1] == []
+
+
+def test_a_search_meets_each_part_of_the_index_once(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(1500)]  # scattered: a search visits many cells
+    units = neighbors.unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    path = fresh_dir(spark, "neighbors-test")
+    neighbors.build_index(units, path)
+    cells = neighbors.load_cells(spark, path)
+    assert cells.visits > 5
+    near = neighbors.compare_parts(units.select(F.col("id").alias("search"), "unit"),
+                                   spark.read.schema(neighbors.VECTORS).parquet(f"{path}/vectors"), cells)
+    # One list for each search, not one for each cell that it visits.
+    assert near.count() == 1500 * (neighbors.NEIGHBORS + 1)
