@@ -5,7 +5,8 @@ extends them: a gram of more letters is in it if the gram that it extends is com
 decomposed into the longest grams of the dictionary. One edit affects at most the grams that
 overlap at one letter; with that bound, known for each word, a variant must be in one of the lists
 of the word's rarest grams, one list more than an edit can affect. Lists are kept by the gram's
-place and the word's length, and what they hold is verified by edit distance.
+place and the word's length. What they hold is verified by edit distance, unless the words' letters
+already differ too much.
 """
 
 from __future__ import annotations
@@ -103,6 +104,15 @@ def place(gram: str, start: int, length: int) -> int:
     return xxhash.xxh3_64_intdigest(f"{gram}{start} {length}") - 2 ** 63
 
 
+def odd_letters(word: str) -> int:
+    """A bit for every letter that occurs an odd number of times; some share one. One edit changes at
+    most two bits."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 def probes(word: str, grams: dict[str, int]) -> set[int]:
     """Where variants of the same length or one letter more have one of the word's rarest grams: at
     the same place, or one further if the letter was inserted before it."""
@@ -120,7 +130,7 @@ def near_words(words: DataFrame) -> DataFrame:
     def probe():
         def work(names, counts):
             for name, n in zip(names, counts):
-                yield name, n, list(probes(name, grams))
+                yield name, n, odd_letters(name), list(probes(name, grams))
         return work
 
     def index():
@@ -132,15 +142,17 @@ def near_words(words: DataFrame) -> DataFrame:
                     while end <= min(start + LONGEST, size) and name[start:end] in grams:
                         keys.append(place(name[start:end], start, size))
                         end += 1
-                yield name, n, keys
+                yield name, n, odd_letters(name), keys
         return work
 
-    schema = {"word": "string", "n": "bigint", "keys": "array<bigint>"}
-    left = map_rows(words.select("word", "n"), probe, schema, 2000).select("word", "n", F.explode("keys").alias("key"))
+    schema = {"word": "string", "n": "bigint", "odd": "bigint", "keys": "array<bigint>"}
+    left = map_rows(words.select("word", "n"), probe, schema, 2000).select("word", "n", "odd", F.explode("keys").alias("key"))
     lists = map_rows(words.select("word", "n"), index, schema, 2000).select(
-        F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("keys").alias("key"))
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("odd").alias("near_odd"), F.explode("keys").alias("key"))
+    # Comparing the letters first spares most of the far slower edit distances.
+    similar = F.bit_count(F.col("odd").bitwiseXOR(F.col("near_odd"))) <= 2
     # Every word has many grams: for the optimizer the lists look as small as the words, and it would broadcast them.
-    pairs = (left.join(lists.hint("merge"), (left["key"] == lists["key"]) & (F.levenshtein("word", "near", 1) == 1))
+    pairs = (left.join(lists.hint("merge"), (left["key"] == lists["key"]) & similar & (F.levenshtein("word", "near", 1) == 1))
              .groupBy("word", "near").agg(F.first("n").alias("n"), F.first("near_n").alias("near_n")))
     # Words of one length find each other; a shorter one finds the longer for both.
     ways = [F.struct("word", "near", "near_n"),

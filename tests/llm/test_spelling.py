@@ -50,6 +50,14 @@ def test_variants_equal_all_pairs(spark, monkeypatch, letters):
     assert set(map(tuple, found)) == variants(counts) and len(found) == len(counts)
 
 
+def test_letters_tell_far_words_apart_without_an_edit_distance():
+    def differing(a, b):
+        return (spelling.odd_letters(a) ^ spelling.odd_letters(b)).bit_count()
+
+    assert max(differing("letter", b) for b in ("lettter", "leter", "lettar", "létter", "letters")) <= 2
+    assert differing("formation", "fortunate") > 2 and differing("nation", "ration") == 2
+
+
 def test_long_chains_end_at_their_root(spark):
     chain = ["a" * k + "bcde" for k in range(2, 9)]  # each twice as frequent as the one before
     docs = spark.createDataFrame([(" ".join([word] * 3 * 2 ** i),) for i, word in enumerate(chain)], "text string")
